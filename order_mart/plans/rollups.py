@@ -35,7 +35,8 @@ def _count_where(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-_DELIVERED = F.col("NIS_Value") == 1
+def _delivered() -> Column:
+    return F.col("NIS_Value") == 1
 
 
 def sales_cube_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,8 +60,8 @@ def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFra
         .groupBy("seller_id")
         .agg(
             F.count(F.lit(1)).alias("report_rows"),
-            _count_where(_DELIVERED).alias("delivered_rows"),
-            F.avg(F.when(_DELIVERED, F.col("creation_to_delivered_wk"))).alias(
+            _count_where(_delivered()).alias("delivered_rows"),
+            F.avg(F.when(_delivered(), F.col("creation_to_delivered_wk"))).alias(
                 "avg_creation_to_delivered_wk"
             ),
         )
@@ -72,7 +73,7 @@ def sla_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
     days = F.col("creation_to_deliver")
     return (
         report_rows(spark, source_dir)
-        .where(_DELIVERED)
+        .where(_delivered())
         .groupBy("shipping_by_module")
         .agg(
             F.count(F.lit(1)).alias("delivered_rows"),
@@ -89,8 +90,8 @@ def category_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
         report_rows(spark, source_dir)
         .groupBy("commercial_cat")
         .agg(
-            _count_where(_DELIVERED).alias("delivered_rows"),
-            F.avg(F.when(_DELIVERED, F.col("placed_to_delivered"))).alias("avg_placed_to_delivered"),
+            _count_where(_delivered()).alias("delivered_rows"),
+            F.avg(F.when(_delivered(), F.col("placed_to_delivered"))).alias("avg_placed_to_delivered"),
         )
     )
 
