@@ -4,7 +4,8 @@ A duration from day ``a`` to day ``b`` counts the days ``d`` with
 ``a < d <= b`` that are working days; it is negated when ``b`` is before
 ``a``, 0 on the same day and NULL when either day is NULL. A working day is
 one whose weekday is not in the calendar's weekend and, for the holiday
-variant, that is not a listed holiday. Timestamps are cast to their date.
+variant, that is not a listed holiday. Days are column names or literal
+dates; timestamp columns are cast to their date.
 
 Both variants reduce to a difference of working-day numbers::
 
@@ -23,6 +24,7 @@ calendar table and no Python on the executors.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import json
 from collections.abc import Iterable
@@ -120,38 +122,37 @@ class WorkCalendar:
     def is_working_day(self, day: dt.date) -> bool:
         return day.weekday() not in self.weekend and day not in set(self.holidays)
 
+    def day_number(self, day: dt.date) -> int:
+        """``N(day)`` computed in Python, equal to :func:`working_day_number` for a literal."""
+        n = (day - _EPOCH).days + 3
+        working = self.working_weekdays
+        number = (n // 7) * len(working) + sum(1 for w in working if w <= n % 7)
+        return number - bisect.bisect_right(self.working_holidays(), day)
 
-def _as_date(value: Column | str | dt.date) -> Column:
-    if isinstance(value, Column):
-        col = value
-    elif isinstance(value, dt.date):
-        col = F.lit(value if not isinstance(value, dt.datetime) else value.date())
-    else:
-        col = F.col(value)
-    return col.cast("date")
 
-
-def _int_array_literal(values: list[int]) -> Column:
-    # One JSON string literal parsed by from_json: Catalyst folds it into a
-    # constant array, which is far cheaper to plan than one literal per entry.
-    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), "array<int>")
+def _date_sql(value: str) -> str:
+    return "CAST(`" + value.replace("`", "``") + "` AS DATE)"
 
 
-def working_day_number(day: Column | str | dt.date, calendar: WorkCalendar) -> Column:
+def working_day_number(day: str | dt.date, calendar: WorkCalendar) -> Column:
     """``N(d)``: an int that grows by one on every working day of ``calendar``.
 
-    Only differences of two numbers are meaningful; see :func:`working_days_between`.
+    ``day`` is a column name or a literal date; a literal gives a literal
+    number. Only differences of two numbers are meaningful; see
+    :func:`working_days_between`. The expression is handed to Spark as one
+    SQL expression, so building it costs one call whatever the calendar.
     """
-    n = F.unix_date(_as_date(day)) + F.lit(3)
-    weeks = F.floor(n / F.lit(7)).cast("int")
-    weekday = F.pmod(n, F.lit(7))
+    if isinstance(day, dt.date):
+        return F.lit(calendar.day_number(day if not isinstance(day, dt.datetime) else day.date()))
+    days = f"unix_date({_date_sql(day)})"
+    n = f"({days} + 3)"
     working = calendar.working_weekdays
-    prefix = [sum(1 for w in working if w <= j) for j in range(7)]
-    number = weeks * F.lit(len(working)) + F.get(F.array(*[F.lit(p) for p in prefix]), weekday)
+    prefix = ", ".join(str(sum(1 for w in working if w <= j)) for j in range(7))
+    number = f"CAST(floor({n} / 7) AS INT) * {len(working)} + get(array({prefix}), pmod({n}, 7))"
 
     hols = calendar.working_holidays()
     if not hols:
-        return number.cast("int")
+        return F.expr(f"CAST({number} AS INT)")
     first = (hols[0] - _EPOCH).days
     span = (hols[-1] - hols[0]).days + 1
     # cumulative[k] = working holidays on or before first + k - 1, cumulative[0] = 0.
@@ -160,31 +161,26 @@ def working_day_number(day: Column | str | dt.date, calendar: WorkCalendar) -> C
         cumulative[(h - _EPOCH).days - first + 1] += 1
     for k in range(1, span + 1):
         cumulative[k] += cumulative[k - 1]
-    offset = F.least(
-        F.greatest(F.unix_date(_as_date(day)) - F.lit(first - 1), F.lit(0)), F.lit(span)
-    )
-    return (number - F.get(_int_array_literal(cumulative), offset)).cast("int")
+    # One JSON string literal parsed by from_json: Catalyst folds it into a
+    # constant array, far cheaper to plan than one literal per entry.
+    array = f"from_json('{json.dumps(cumulative, separators=(',', ':'))}', 'array<int>')"
+    offset = f"least(greatest({days} - {first - 1}, 0), {span})"
+    return F.expr(f"CAST({number} - get({array}, {offset}) AS INT)")
 
 
-def working_days_between(
-    start: Column | str | dt.date, end: Column | str | dt.date, calendar: WorkCalendar
-) -> Column:
+def working_days_between(start: str | dt.date, end: str | dt.date, calendar: WorkCalendar) -> Column:
     """Working days ``d`` with ``start < d <= end``; negative when ``end`` is earlier."""
     return (working_day_number(end, calendar) - working_day_number(start, calendar)).cast("int")
 
 
 def days_excl_weekend(
-    start: Column | str | dt.date,
-    end: Column | str | dt.date,
-    weekend: Iterable[str | int] = DEFAULT_WEEKEND,
+    start: str | dt.date, end: str | dt.date, weekend: Iterable[str | int] = DEFAULT_WEEKEND
 ) -> Column:
     """Days from ``start`` to ``end`` leaving out the weekend days."""
     return working_days_between(start, end, WorkCalendar.of(weekend))
 
 
-def days_excl_holiday(
-    start: Column | str | dt.date, end: Column | str | dt.date, calendar: WorkCalendar
-) -> Column:
+def days_excl_holiday(start: str | dt.date, end: str | dt.date, calendar: WorkCalendar) -> Column:
     """Days from ``start`` to ``end`` leaving out weekend days and holidays.
 
     Pass ``WorkCalendar.of(weekend=(), holidays=...)`` to leave out holidays only.

@@ -18,6 +18,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from order_mart.functions.workdays import WorkCalendar, working_day_number
 
@@ -97,28 +98,52 @@ AGEING_WEEKEND: list[tuple[str, str, str]] = [
 DOUBLE_DURATIONS = frozenset({"rts_to_today_wk"})
 
 
+def milestones(specs: Sequence[tuple[str, str, str]]) -> list[str]:
+    """The distinct milestone columns of ``specs``, in first-use order (as-of excluded)."""
+    seen: list[str] = []
+    for _, start, end in specs:
+        for m in (start, end):
+            if m != AS_OF and m not in seen:
+                seen.append(m)
+    return seen
+
+
+def add_day_numbers(
+    df: DataFrame, specs: Sequence[tuple[str, str, str]], calendar: WorkCalendar, tag: str
+) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with the working-day number of every milestone of ``specs``.
+
+    The numbers get their own projection, so each is computed once per row
+    however many durations use it (Catalyst does not inline a non-trivial
+    expression into several uses), and the durations become subtractions.
+    Returns the frame and the number column of each milestone.
+    """
+    names = {m: f"__{tag}_{m}" for m in milestones(specs)}
+    numbers = [working_day_number(m, calendar).alias(col) for m, col in names.items()]
+    return df.select("*", *numbers), names
+
+
 def duration_columns(
     specs: Sequence[tuple[str, str, str]],
     calendar: WorkCalendar,
     as_of: dt.date | None = None,
+    numbers: dict[str, str] | None = None,
 ) -> dict[str, Column]:
     """One working-day duration column per spec, keyed by its name.
 
-    The working-day number of each distinct milestone is written once and
-    every duration is a difference of two of them; within one projection
-    Spark evaluates each shared number once.
+    With ``numbers`` (from :func:`add_day_numbers`) each duration is a
+    difference of two number columns; without, the numbers are inlined.
+    The as-of date's number is a literal.
     """
-    numbers: dict[str, Column] = {}
 
     def number(milestone: str) -> Column:
-        if milestone not in numbers:
-            if milestone == AS_OF:
-                if as_of is None:
-                    raise ValueError("ageing durations need an as-of date")
-                numbers[milestone] = working_day_number(as_of, calendar)
-            else:
-                numbers[milestone] = working_day_number(milestone, calendar)
-        return numbers[milestone]
+        if milestone == AS_OF:
+            if as_of is None:
+                raise ValueError("ageing durations need an as-of date")
+            return working_day_number(as_of, calendar)
+        if numbers is not None:
+            return F.col(numbers[milestone])
+        return working_day_number(milestone, calendar)
 
     out = {}
     for name, start, end in specs:
@@ -135,8 +160,9 @@ def with_durations(
     keep: Sequence[str] = ("sales_item_key",),
 ) -> DataFrame:
     """``keep`` columns followed by the durations of ``specs``, one row per input row."""
-    cols = duration_columns(specs, calendar, as_of)
-    return df.select(*keep, *[c.alias(n) for n, c in cols.items()])
+    numbered, numbers = add_day_numbers(df.select(*keep, *milestones(specs)), specs, calendar, "n")
+    cols = duration_columns(specs, calendar, as_of, numbers)
+    return numbered.select(*keep, *[c.alias(n) for n, c in cols.items()])
 
 
 def lead_times_holiday(df: DataFrame, calendar: WorkCalendar, **kw) -> DataFrame:

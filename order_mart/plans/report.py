@@ -27,6 +27,7 @@ from order_mart.operators.durations import (
     AGEING_WEEKEND,
     LEAD_TIMES_HOLIDAY,
     LEAD_TIMES_WEEKEND,
+    add_day_numbers,
     duration_columns,
 )
 from order_mart.operators.enrich import enrich
@@ -251,8 +252,18 @@ def extract(inputs: Inputs, params: ReportParams = ReportParams()) -> DataFrame:
     return updated_since(inputs.facts, params.start)
 
 
-def report_rule_columns(params: ReportParams, calendar: WorkCalendar) -> dict[str, Column]:
-    """Every computed report column by name, over enriched extract rows."""
+def report_rule_columns(
+    params: ReportParams,
+    calendar: WorkCalendar,
+    holiday_numbers: dict[str, str] | None = None,
+    weekend_numbers: dict[str, str] | None = None,
+) -> dict[str, Column]:
+    """Every computed report column by name, over enriched extract rows.
+
+    ``holiday_numbers`` and ``weekend_numbers`` name precomputed working-day
+    number columns (see :func:`add_day_numbers`); without them the numbers
+    are inlined.
+    """
     cols: dict[str, Column] = {
         "operating_dt": rules.operating_date("status", "last_del_status_dt", "last_rej_status_dt"),
         "order_channel": rules.order_channel("mobile_order", "store_key", "store_name"),
@@ -266,14 +277,22 @@ def report_rule_columns(params: ReportParams, calendar: WorkCalendar) -> dict[st
     }
     for name in rules.ZERO_FILLED:
         cols[name] = rules.zero_fill(name)
-    cols.update(duration_columns(params.durations_holiday, calendar, params.as_of))
-    cols.update(duration_columns(params.durations_weekend, calendar.without_holidays(), params.as_of))
+    cols.update(duration_columns(params.durations_holiday, calendar, params.as_of, holiday_numbers))
+    cols.update(
+        duration_columns(
+            params.durations_weekend, calendar.without_holidays(), params.as_of, weekend_numbers
+        )
+    )
     return cols
 
 
 def project_report(enriched: DataFrame, params: ReportParams, calendar: WorkCalendar) -> DataFrame:
     """The 166 report columns, in order, from enriched extract rows."""
-    computed = report_rule_columns(params, calendar)
+    enriched, holiday_numbers = add_day_numbers(enriched, params.durations_holiday, calendar, "hol")
+    enriched, weekend_numbers = add_day_numbers(
+        enriched, params.durations_weekend, calendar.without_holidays(), "wk"
+    )
+    computed = report_rule_columns(params, calendar, holiday_numbers, weekend_numbers)
     cols = []
     for name, source in REPORT_COLUMNS:
         cols.append((computed[name] if source == COMPUTED else F.col(source)).alias(name))

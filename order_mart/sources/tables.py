@@ -72,11 +72,14 @@ class Inputs:
     options: Mapping[str, str] | None = None
 
     def __post_init__(self) -> None:
+        self._raw: dict[str, DataFrame] = {}
         self._frames: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        """The table as stored, before conforming."""
-        return table_scan(self.spark, self.location, name, self.fmt, self.options)
+        """The table as stored, before conforming; read once per ``Inputs``."""
+        if name not in self._raw:
+            self._raw[name] = table_scan(self.spark, self.location, name, self.fmt, self.options)
+        return self._raw[name]
 
     def table(self, name: str) -> DataFrame:
         if name not in INPUT_COLUMNS:
