@@ -6,7 +6,8 @@ built on the lazy report plan, so Catalyst prunes every report column and
 duration the rollup does not use; only the joins that decide the row count
 remain. All aggregates are partial (map-side) first, so a hot seller or
 channel does not concentrate rows in one task; distinct counts and
-percentiles go through Spark's two-level distinct aggregation and sketches.
+distinct counts go through Spark's two-level distinct aggregation and
+percentiles through mergeable sketches.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from order_mart.sources.tables import load_inputs
 
 # Relative accuracy of the approximate percentiles: rank error at most n / 10,000.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the approximate distinct counts.
-DISTINCT_RSD = 0.01
 
 
 def report_rows(spark: SparkSession, source_dir: str, params: ReportParams = ReportParams()) -> DataFrame:
@@ -112,11 +111,17 @@ def lead_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_items_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct sales items per creation month and sales channel."""
+    """Distinct sales items per creation month and sales channel, within 5% or exact.
+
+    The count is exact. Spark's HyperLogLog++ sketch misses a 5% bound on
+    small groups (it reads 7 items as 6), while the exact count is a
+    two-level aggregation (month, channel, item) then (month, channel), each
+    level combined map-side, so a hot month or channel stays spread out.
+    """
     return (
         report_rows(spark, source_dir)
         .groupBy(F.trunc("creation_date", "month").alias("creation_month"), "order_channel")
-        .agg(F.approx_count_distinct("sales_item_key", DISTINCT_RSD).alias("items_approx"))
+        .agg(F.count_distinct("sales_item_key").alias("items_approx"))
     )
 
 
