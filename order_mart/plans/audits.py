@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from order_mart.functions.rules import HOUSE_LABEL_SELLERS
 from order_mart.functions.workdays import DEFAULT_WEEKEND, WorkCalendar, working_days_between
-from order_mart.operators.durations import LEAD_TIMES_HOLIDAY, LEAD_TIMES_WEEKEND, duration_columns
+from order_mart.operators.durations import (
+    LEAD_TIMES_HOLIDAY,
+    LEAD_TIMES_WEEKEND,
+    add_day_numbers,
+    duration_columns,
+)
 from order_mart.operators.incremental import DEFAULT_START, updated_since
 from order_mart.operators.joins import bounded_broadcast, left_join
 from order_mart.plans.item_views import enriched_rows
@@ -166,9 +171,12 @@ def negative_lead_times(spark: SparkSession, source_dir: str, start: dt.date = D
     inputs = _inputs(spark, source_dir)
     extract = updated_since(inputs.facts, start)
     calendar = WorkCalendar.from_table(inputs.holidays, DEFAULT_WEEKEND)
-    durations = duration_columns(LEAD_TIMES_HOLIDAY, calendar)
-    durations.update(duration_columns(LEAD_TIMES_WEEKEND, calendar.without_holidays()))
-    values = extract.select(*[c.alias(n) for n, c in durations.items()])
+    weekend_only = calendar.without_holidays()
+    numbered, hol = add_day_numbers(extract, LEAD_TIMES_HOLIDAY, calendar, "hol")
+    numbered, wk = add_day_numbers(numbered, LEAD_TIMES_WEEKEND, weekend_only, "wk")
+    durations = duration_columns(LEAD_TIMES_HOLIDAY, calendar, numbers=hol)
+    durations.update(duration_columns(LEAD_TIMES_WEEKEND, weekend_only, numbers=wk))
+    values = numbered.select(*[c.alias(n) for n, c in durations.items()])
     aggs = []
     for i, name in enumerate(durations):
         aggs += [

@@ -4,7 +4,8 @@
 
     scan facts (date predicate pushed into the scan)
       -> join the six lookups (:func:`order_mart.operators.enrich.enrich`)
-      -> one projection: renames, business rules, 53 working-day durations
+      -> projections: working-day numbers, business rules, renames and
+       53 working-day durations
 
 There is no Python on the executors, no collect of fact rows and one action
 (the write). :func:`refresh_stage` checks the inputs and the stage's
@@ -25,10 +26,11 @@ from order_mart.functions.workdays import DEFAULT_WEEKEND, WorkCalendar
 from order_mart.operators.durations import (
     AGEING_HOLIDAY,
     AGEING_WEEKEND,
+    AS_OF,
+    DOUBLE_DURATIONS,
     LEAD_TIMES_HOLIDAY,
     LEAD_TIMES_WEEKEND,
     add_day_numbers,
-    duration_columns,
 )
 from order_mart.operators.enrich import enrich
 from order_mart.operators.incremental import (
@@ -252,18 +254,12 @@ def extract(inputs: Inputs, params: ReportParams = ReportParams()) -> DataFrame:
     return updated_since(inputs.facts, params.start)
 
 
-def report_rule_columns(
-    params: ReportParams,
-    calendar: WorkCalendar,
-    holiday_numbers: dict[str, str] | None = None,
-    weekend_numbers: dict[str, str] | None = None,
-) -> dict[str, Column]:
-    """Every computed report column by name, over enriched extract rows.
-
-    ``holiday_numbers`` and ``weekend_numbers`` name precomputed working-day
-    number columns (see :func:`add_day_numbers`); without them the numbers
-    are inlined.
-    """
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def report_rule_columns(params: ReportParams) -> dict[str, Column]:
+    """The report's business-rule columns by name, over enriched extract rows."""
     cols: dict[str, Column] = {
         "operating_dt": rules.operating_date("status", "last_del_status_dt", "last_rej_status_dt"),
         "order_channel": rules.order_channel("mobile_order", "store_key", "store_name"),
@@ -277,26 +273,54 @@ def report_rule_columns(
     }
     for name in rules.ZERO_FILLED:
         cols[name] = rules.zero_fill(name)
-    cols.update(duration_columns(params.durations_holiday, calendar, params.as_of, holiday_numbers))
-    cols.update(
-        duration_columns(
-            params.durations_weekend, calendar.without_holidays(), params.as_of, weekend_numbers
-        )
-    )
     return cols
 
 
+def _duration_sql(
+    specs: tuple[tuple[str, str, str], ...],
+    calendar: WorkCalendar,
+    as_of: dt.date,
+    numbers: dict[str, str],
+) -> dict[str, str]:
+    """Each duration as a SQL expression over precomputed number columns."""
+    out = {}
+    for name, start, end in specs:
+        terms = []
+        for milestone in (end, start):
+            if milestone == AS_OF:
+                terms.append(str(calendar.day_number(as_of)))
+            else:
+                terms.append(_quoted(numbers[milestone]))
+        value = f"CAST({terms[0]} - {terms[1]} AS INT)"
+        out[name] = f"CAST({value} AS DOUBLE)" if name in DOUBLE_DURATIONS else value
+    return out
+
+
 def project_report(enriched: DataFrame, params: ReportParams, calendar: WorkCalendar) -> DataFrame:
-    """The 166 report columns, in order, from enriched extract rows."""
+    """The 166 report columns, in order, from enriched extract rows.
+
+    Three projections that Catalyst merges where it pays: the working-day
+    number of every milestone (each computed once per row), the rule
+    columns, and the final column list, given to Spark in one call.
+    """
+    weekend_calendar = calendar.without_holidays()
     enriched, holiday_numbers = add_day_numbers(enriched, params.durations_holiday, calendar, "hol")
-    enriched, weekend_numbers = add_day_numbers(
-        enriched, params.durations_weekend, calendar.without_holidays(), "wk"
+    enriched, weekend_numbers = add_day_numbers(enriched, params.durations_weekend, weekend_calendar, "wk")
+    rule_cols = report_rule_columns(params)
+    enriched = enriched.select("*", *[c.alias(f"__rule_{n}") for n, c in rule_cols.items()])
+    durations = _duration_sql(params.durations_holiday, calendar, params.as_of, holiday_numbers)
+    durations.update(
+        _duration_sql(params.durations_weekend, weekend_calendar, params.as_of, weekend_numbers)
     )
-    computed = report_rule_columns(params, calendar, holiday_numbers, weekend_numbers)
-    cols = []
+    exprs = []
     for name, source in REPORT_COLUMNS:
-        cols.append((computed[name] if source == COMPUTED else F.col(source)).alias(name))
-    return enriched.select(*cols)
+        if source != COMPUTED:
+            exprs.append(f"{_quoted(source)} AS {_quoted(name)}")
+        elif name in rule_cols:
+            exprs.append(f"{_quoted('__rule_' + name)} AS {_quoted(name)}")
+        else:
+            exprs.append(f"{durations[name]} AS {_quoted(name)}")
+    return enriched.selectExpr(*exprs)
 
 
 def report_calendar(inputs: Inputs, params: ReportParams = ReportParams()) -> WorkCalendar:

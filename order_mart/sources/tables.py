@@ -52,14 +52,15 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     for well-typed inputs this is a pure projection that Catalyst prunes.
     """
     by_lower = {f.name.lower(): f for f in df.schema.fields}
-    cols = []
+    exprs = []
     for name, kind in INPUT_COLUMNS[table]:
         field = by_lower[name.lower()]
-        col = df[field.name]
+        stored = "`" + field.name.replace("`", "``") + "`"
         if field.dataType != spark_type(kind):
-            col = col.cast(kind)
-        cols.append(col.alias(name))
-    return df.select(*cols)
+            stored = f"CAST({stored} AS {kind})"
+        exprs.append(f"{stored} AS `{name}`")
+    # One call for the whole column list: wide tables conform in one step.
+    return df.selectExpr(*exprs)
 
 
 @dataclass
