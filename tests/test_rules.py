@@ -11,6 +11,7 @@ D1, D2 = dt.date(2023, 2, 1), dt.date(2023, 2, 2)
 
 
 def test_operating_date_and_delivered_flag(spark):
+    # Statuses in the spellings the source system uses; the dates are made up.
     rows = [
         ("delivered", D1, D2, D1, 1),
         ("DELIVERED", D1, D2, D1, 1),
@@ -35,6 +36,7 @@ def test_operating_date_and_delivered_flag(spark):
 
 
 def test_order_channel_and_device_label(spark):
+    # Store keys and names made up for the test.
     rows = [
         (1, None, None, "App", "App"),
         (1, 7, "Nokari Mall ", "App_Nokari Mall ", "App"),

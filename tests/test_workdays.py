@@ -40,6 +40,7 @@ def random_pairs(n: int, seed: int) -> list[tuple]:
     return pairs
 
 
+# A holiday list made up for the test, with a weekend holiday and one before 1970.
 HOLIDAYS = [
     dt.date(2023, 1, 9),
     dt.date(2023, 4, 28),  # a Friday: inside the default weekend
