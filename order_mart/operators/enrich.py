@@ -19,6 +19,7 @@ item → employee → store chain re-associates, so :func:`enrich` plans:
    both item-keyed lookups, and the legacy multiplication is deferred;
 3. products on the product key, then periods on the SKU with the date range
    as a residual condition, both with NULL keys spread;
+   in all three fact joins, keys that a sample shows to be hot are salted;
 4. the deferred legacy multiplication, after the last shuffle.
 
 The extract therefore crosses the network three times (item, product, SKU)
@@ -28,10 +29,12 @@ also exposed one by one.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from order_mart.operators.joins import bounded_broadcast, left_join
+from order_mart.operators.joins import bounded_broadcast, hot_keys, left_join
 
 ITEM_KEY = "sales_item_key"
 
@@ -100,9 +103,11 @@ def join_stores(df: DataFrame, stores: DataFrame) -> DataFrame:
     return left_join(df, st, [("employee_store_key", "store_key")], spread_by=ITEM_KEY)
 
 
-def join_product(df: DataFrame, product: DataFrame, key: str = "product_key") -> DataFrame:
-    """Category levels and material of the item's product."""
-    return left_join(df, _product(product), [(key, "matched_product_key")], spread_by=ITEM_KEY)
+def join_product(
+    df: DataFrame, product: DataFrame, key: str = "product_key", hot: Sequence | None = None
+) -> DataFrame:
+    """Category levels and material of the item's product; ``hot`` products are salted."""
+    return left_join(df, _product(product), [(key, "matched_product_key")], spread_by=ITEM_KEY, hot=hot)
 
 
 def join_legacy_lookup(df: DataFrame, legacy_ids: DataFrame) -> DataFrame:
@@ -112,16 +117,20 @@ def join_legacy_lookup(df: DataFrame, legacy_ids: DataFrame) -> DataFrame:
 
 
 def join_effective_dated(
-    df: DataFrame, periods: DataFrame, key: str = "sku", at: str = "item_created_at_dt"
+    df: DataFrame,
+    periods: DataFrame,
+    key: str = "sku",
+    at: str = "item_created_at_dt",
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Commission periods of the same SKU whose start and end enclose ``at``.
 
     An interval join, not an as-of join: overlapping periods give several
     rows, and an open (NULL) end never matches. The SKU is an equi-join key,
-    so the range is only a residual test within one SKU.
+    so the range is only a residual test within one SKU; ``hot`` SKUs are salted.
     """
     inside = (F.col("sub_start_date") <= F.col(at)) & (F.col(at) <= F.col("sub_end_date"))
-    return left_join(df, _periods(periods), [(key, "sub_sku")], inside, spread_by=ITEM_KEY)
+    return left_join(df, _periods(periods), [(key, "sub_sku")], inside, spread_by=ITEM_KEY, hot=hot)
 
 
 def retail_store_chain(
@@ -183,6 +192,9 @@ def expand_legacy_matches(df: DataFrame) -> DataFrame:
     )
 
 
+FACT_JOIN_KEYS = (ITEM_KEY, "product_key", "sku")
+
+
 def enrich(
     extract: DataFrame,
     app_items: DataFrame,
@@ -191,6 +203,7 @@ def enrich(
     product: DataFrame,
     legacy_ids: DataFrame,
     periods: DataFrame,
+    hot: Mapping[str, Sequence] | None = None,
 ) -> DataFrame:
     """The extract with all six lookups joined, rows multiplied as the SQL chain would.
 
@@ -199,9 +212,17 @@ def enrich(
     (``matched_product_key`` and the four category and material columns),
     ``legacy_id`` and the matched period (``sub_sku``, ``sub_start_date``,
     ``sub_end_date``); NULL where nothing matched.
+
+    ``hot`` gives, per fact join key (item, product, SKU), the values to salt;
+    by default they are detected from a sample of a batch extract, and a
+    streaming extract is joined without salting.
     """
+    if hot is None:
+        hot = {} if extract.isStreaming else hot_keys(extract, FACT_JOIN_KEYS)
     lookups = item_lookups(retail_store_chain(app_items, employees, stores), legacy_ids)
-    df = left_join(extract, lookups, [(ITEM_KEY, "lookup_item_key")]).drop("lookup_item_key")
-    df = join_product(df, product)
-    df = join_effective_dated(df, periods)
+    df = left_join(
+        extract, lookups, [(ITEM_KEY, "lookup_item_key")], spread_by=ITEM_KEY, hot=hot.get(ITEM_KEY)
+    ).drop("lookup_item_key")
+    df = join_product(df, product, hot=hot.get("product_key"))
+    df = join_effective_dated(df, periods, hot=hot.get("sku"))
     return expand_legacy_matches(df)

@@ -1,6 +1,6 @@
 """Left outer joins that hold up at scale.
 
-Two hazards of the report's joins are handled here rather than at every call:
+Three hazards of the report's joins are handled here rather than at every call:
 
 * **NULL keys.** A shuffle join sends every row whose key is NULL to the same
   reducer, although such rows can never match. Fact rows without a SKU or a
@@ -8,6 +8,12 @@ Two hazards of the report's joins are handled here rather than at every call:
   join key: 0 for rows with a key, a hash bucket of ``spread_by`` for rows
   without one. Rows with a key are partitioned exactly as before; keyless rows
   spread over ``NULL_BUCKETS`` tasks and come out NULL-extended.
+* **Hot keys.** A key that holds a large share of the left rows (a
+  best-selling product) would also land in one task. Given the hot key
+  values (:func:`hot_keys` finds them from a sample), the left rows of those
+  keys get a salt bucket from ``spread_by`` and the right rows of those keys
+  are replicated once per salt, so each hot key is joined by ``HOT_SALTS``
+  tasks. Only the hot keys' right rows are copied.
 * **Broadcasts.** Only a side whose row count was checked against a bound is
   broadcast (:func:`bounded_broadcast`); beyond the bound the join stays a
   shuffle join, and adaptive execution may still broadcast it at run time or
@@ -16,15 +22,26 @@ Two hazards of the report's joins are handled here rather than at every call:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Partitions over which rows with a NULL join key are spread.
 NULL_BUCKETS = 64
 
+# Tasks over which each hot key's left rows are spread.
+HOT_SALTS = 32
+# Hot-key detection: the share of the sample a key must hold, the fewest
+# sampled rows that count, the sampled fraction and the most keys returned.
+HOT_MIN_SHARE = 0.002
+HOT_MIN_SAMPLED_ROWS = 50
+HOT_SAMPLE_FRACTION = 0.01
+HOT_MAX_KEYS = 1_000
+
 # Largest row count of a lookup that is broadcast on the strength of a count.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -44,40 +61,91 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def hot_keys(
+    df: DataFrame,
+    columns: Sequence[str],
+    sample_fraction: float = HOT_SAMPLE_FRACTION,
+    min_share: float = HOT_MIN_SHARE,
+    min_sampled_rows: int = HOT_MIN_SAMPLED_ROWS,
+    max_keys: int = HOT_MAX_KEYS,
+) -> dict[str, list]:
+    """Per column, the non-NULL values that hold at least ``min_share`` of a row sample.
+
+    Two small jobs over one deterministic sample of ``columns``: its row
+    count, then a count per (column, value) combined map-side and a top-k of
+    at most ``max_keys`` values, so nothing unbounded reaches one task or the
+    driver. The sample only decides which keys get salted; no row is dropped
+    from any result.
+    """
+    sample = df.select(*columns).sample(fraction=sample_fraction, seed=17)
+    threshold = max(min_sampled_rows, math.ceil(min_share * sample.count()))
+    tagged = F.array(
+        *[F.struct(F.lit(i).alias("c"), F.col(c).cast("string").alias("k")) for i, c in enumerate(columns)]
+    )
+    counts = (
+        sample.select(F.inline(tagged))
+        .where(F.col("k").isNotNull())
+        .groupBy("c", "k")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= threshold)
+        .orderBy(F.col("n").desc())
+        .limit(max_keys)
+    )
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out: dict[str, list] = {c: [] for c in columns}
+    for row in counts.collect():
+        column = columns[row.c]
+        integral = isinstance(types[column], (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
+        out[column].append(int(row.k) if integral else row.k)
+    return out
+
+
 def left_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[tuple[str, str]],
     condition: Column | None = None,
     spread_by: str | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """``left`` LEFT OUTER JOIN ``right`` on equal key pairs and an optional condition.
 
     Every left row survives; several matches give several rows. Column names
     of the two sides must be distinct. With ``spread_by`` (a never-NULL left
     column), left rows whose key is NULL are spread over ``NULL_BUCKETS``
-    partitions instead of one.
+    partitions instead of one, and left rows whose (single) key is in ``hot``
+    over ``HOT_SALTS`` partitions.
     """
     on = reduce(lambda a, b: a & b, [F.col(lk) == F.col(rk) for lk, rk in keys])
     if condition is not None:
         on = on & condition
     if spread_by is None:
         return left.join(right, on, "left")
+    hot = list(hot or [])
+    if hot and len(keys) != 1:
+        raise ValueError("hot keys need a single join key")
 
+    spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(NULL_BUCKETS))
     any_null = reduce(lambda a, b: a | b, [F.col(lk).isNull() for lk, _ in keys])
-    left = left.withColumn(
-        _LEFT_BUCKET,
-        F.when(any_null, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(NULL_BUCKETS)))
-        .otherwise(F.lit(0))
-        .cast("int"),
-    )
+    left_bucket = F.when(any_null, spread)
+    if hot:
+        left_bucket = left_bucket.when(
+            F.col(keys[0][0]).isin(hot), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(HOT_SALTS))
+        )
+    left = left.withColumn(_LEFT_BUCKET, left_bucket.otherwise(F.lit(0)).cast("int"))
     # Right rows with a NULL key never match, so they are dropped up front and
-    # every remaining right row sits in bucket 0. The bucket is written as
-    # pmod(hash(key), 1) rather than the literal 0: a literal would be folded
-    # into the join condition and the bucket would drop out of the shuffle key.
+    # every remaining right row sits in bucket 0, or in every salt bucket for a
+    # hot key. The 0 is written as pmod(hash(key), 1) rather than a literal: a
+    # literal would be folded into the join condition and drop out of the
+    # shuffle key.
     right_keys = [F.col(rk).isNotNull() for _, rk in keys]
+    zero = F.array(F.pmod(F.xxhash64(*[F.col(rk) for _, rk in keys]), F.lit(1)).cast("int"))
+    buckets = zero
+    if hot:
+        salts = F.sequence(F.lit(0), F.lit(HOT_SALTS - 1))
+        buckets = F.when(F.col(keys[0][1]).isin(hot), salts).otherwise(zero)
     right = right.where(reduce(lambda a, b: a & b, right_keys)).withColumn(
-        _RIGHT_BUCKET, F.pmod(F.xxhash64(*[F.col(rk) for _, rk in keys]), F.lit(1)).cast("int")
+        _RIGHT_BUCKET, F.explode(buckets)
     )
     on = on & (F.col(_LEFT_BUCKET) == F.col(_RIGHT_BUCKET))
     return left.join(right, on, "left").drop(_LEFT_BUCKET, _RIGHT_BUCKET)

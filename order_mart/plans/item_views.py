@@ -31,6 +31,7 @@ from order_mart.operators.enrich import (
     retail_store_chain,
 )
 from order_mart.operators.incremental import DEFAULT_AS_OF, DEFAULT_START, updated_since
+from order_mart.operators.joins import hot_keys
 from order_mart.session import tune_session
 from order_mart.sources.tables import Inputs, load_inputs
 
@@ -205,7 +206,8 @@ def channel_delivery_days(
 def product_enrichment(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """Product category levels and material of each extracted item."""
     inputs, facts = _extract(spark, source_dir, start)
-    return join_product(facts, inputs.product).select(
+    hot = hot_keys(facts, ["product_key"])["product_key"]
+    return join_product(facts, inputs.product, hot=hot).select(
         "sales_item_key",
         "product_key",
         "commercial_cat",
@@ -220,7 +222,8 @@ def commission_period_match(
 ) -> DataFrame:
     """The commission periods of each item's SKU that contain its creation date."""
     inputs, facts = _extract(spark, source_dir, start)
-    return join_effective_dated(facts, inputs.periods).select(
+    hot = hot_keys(facts, ["sku"])["sku"]
+    return join_effective_dated(facts, inputs.periods, hot=hot).select(
         "sales_item_key", "sku", "item_created_at_dt", "sub_start_date", "sub_end_date"
     )
 

@@ -108,3 +108,26 @@ def test_enriched_items_keep_every_extract_row(spark, odd):
     extract_keys = {r.sales_item_key for r in updated_since(inputs.facts).select("sales_item_key").collect()}
     enriched_keys = {r.sales_item_key for r in enriched_items(spark, odd).select("sales_item_key").collect()}
     assert extract_keys == enriched_keys
+
+
+def test_hot_keys_are_salted_without_changing_rows(spark):
+    from order_mart.operators.joins import HOT_SALTS, hot_keys
+
+    # Made-up rows for the test: product 7 holds most rows, a few rows lack a product.
+    left = spark.createDataFrame(
+        [(i, 7 if i % 10 else (None if i % 20 == 0 else i)) for i in range(4000)],
+        "sales_item_key bigint, product_key bigint",
+    )
+    right = spark.createDataFrame([(7, "a"), (7, "b"), (10, "c"), (30, "d")], "pk bigint, v string")
+    hot = hot_keys(left, ["product_key"], sample_fraction=0.5, min_sampled_rows=10)["product_key"]
+    assert hot == [7]
+    salted = left_join(left, right, [("product_key", "pk")], spread_by="sales_item_key", hot=hot)
+    plain = left.join(right, left.product_key == right.pk, "left")
+    assert normalised(salted.collect()) == normalised(plain.collect())
+    buckets = (
+        left.where("product_key = 7")
+        .select(F.pmod(F.xxhash64("sales_item_key"), F.lit(HOT_SALTS)).alias("b"))
+        .distinct()
+        .count()
+    )
+    assert buckets == HOT_SALTS
