@@ -34,7 +34,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from order_mart.operators.joins import bounded_broadcast, hot_keys, left_join
+from order_mart.operators.joins import bounded_broadcast, hot_keys, left_join, within_rows
 
 ITEM_KEY = "sales_item_key"
 
@@ -141,14 +141,17 @@ def retail_store_chain(
     Equal to applying the three joins to the extract one after the other,
     because the employee condition rejects rows without an app item.
     """
-    emp_store = left_join(
-        _employees(employees),
-        bounded_broadcast(_stores(stores)),
-        [("employee_store_key", "store_key")],
-    )
+    store_rows = _stores(stores)
+    emp_store = left_join(_employees(employees), store_rows, [("employee_store_key", "store_key")])
+    # Both fixed-size sides are checked in one counting job before broadcasting.
+    small_stores, small_emp_store = within_rows([store_rows, emp_store])
+    if small_stores:
+        emp_store = left_join(
+            _employees(employees), F.broadcast(store_rows), [("employee_store_key", "store_key")]
+        )
     chain = left_join(
         _app_items(app_items),
-        bounded_broadcast(emp_store),
+        F.broadcast(emp_store) if small_emp_store else emp_store,
         [("app_client_key", "employee_client_key")],
         spread_by="app_item_key",
     )

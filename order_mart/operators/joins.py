@@ -56,9 +56,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     the small dimensions it is meant for. A larger table is returned without
     a hint and joined by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if within_rows([df], max_rows)[0] else df
+
+
+def within_rows(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
+    """Whether each frame has at most ``max_rows`` rows, counted in one job.
+
+    Each frame is read only up to ``max_rows + 1`` rows.
+    """
+    capped = [df.limit(max_rows + 1).select(F.lit(i).alias("i")) for i, df in enumerate(dfs)]
+    tagged = reduce(lambda a, b: a.unionByName(b), capped)
+    counts = {r.i: r.n for r in tagged.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
 
 
 def hot_keys(
@@ -71,29 +80,33 @@ def hot_keys(
 ) -> dict[str, list]:
     """Per column, the non-NULL values that hold at least ``min_share`` of a row sample.
 
-    Two small jobs over one deterministic sample of ``columns``: its row
-    count, then a count per (column, value) combined map-side and a top-k of
-    at most ``max_keys`` values, so nothing unbounded reaches one task or the
-    driver. The sample only decides which keys get salted; no row is dropped
-    from any result.
+    One small job over a deterministic sample of ``columns``: a rollup of
+    counts per (column, value), combined map-side, whose per-column subtotals
+    are the largest counts of all; a top-k of at most ``max_keys`` values
+    plus those subtotals reaches the driver, nothing unbounded. The sample
+    only decides which keys get salted; no row is dropped from any result.
     """
-    sample = df.select(*columns).sample(fraction=sample_fraction, seed=17)
-    threshold = max(min_sampled_rows, math.ceil(min_share * sample.count()))
     tagged = F.array(
         *[F.struct(F.lit(i).alias("c"), F.col(c).cast("string").alias("k")) for i, c in enumerate(columns)]
     )
     counts = (
-        sample.select(F.inline(tagged))
+        df.select(*columns)
+        .sample(fraction=sample_fraction, seed=17)
+        .select(F.inline(tagged))
         .where(F.col("k").isNotNull())
-        .groupBy("c", "k")
+        .rollup("c", "k")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= threshold)
+        .where(F.col("c").isNotNull() & (F.col("n") >= min_sampled_rows))
         .orderBy(F.col("n").desc())
-        .limit(max_keys)
+        .limit(max_keys + len(columns))
     )
+    rows = counts.collect()
+    totals = {r.c: r.n for r in rows if r.k is None}
     types = {f.name: f.dataType for f in df.schema.fields}
     out: dict[str, list] = {c: [] for c in columns}
-    for row in counts.collect():
+    for row in rows:
+        if row.k is None or row.n < min_share * totals[row.c]:
+            continue
         column = columns[row.c]
         integral = isinstance(types[column], (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
         out[column].append(int(row.k) if integral else row.k)
