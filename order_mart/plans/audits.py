@@ -26,13 +26,29 @@ from order_mart.operators.incremental import DEFAULT_START, updated_since
 from order_mart.operators.joins import bounded_broadcast, left_join
 from order_mart.plans.item_views import enriched_rows
 from order_mart.session import tune_session
+from order_mart.schemas import FACT_TABLE
 from order_mart.sources.schema_check import input_schema_check as _schema_check
+from order_mart.sources.schema_check import require_valid_inputs
 from order_mart.sources.tables import Inputs, load_inputs, sql_over_frames
 
 
-def _inputs(spark: SparkSession, source_dir: str) -> Inputs:
+_LOOKUPS = (
+    FACT_TABLE,
+    "retail_app_order_items",
+    "retail_app_employees",
+    "retail_app_stores",
+    "product",
+    "comm_sub_old",
+    "comm_sub",
+)
+
+
+def _inputs(spark: SparkSession, source_dir: str, tables: tuple[str, ...]) -> Inputs:
+    """The inputs, after checking that the listed tables are usable."""
     tune_session(spark)
-    return load_inputs(spark, source_dir)
+    inputs = load_inputs(spark, source_dir)
+    require_valid_inputs(inputs, tables)
+    return inputs
 
 
 def _count_where(cond: Column) -> Column:
@@ -41,7 +57,7 @@ def _count_where(cond: Column) -> Column:
 
 def join_fanout_audit(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """One row: extract rows, report rows, and report rows matched by each lookup."""
-    inputs = _inputs(spark, source_dir)
+    inputs = _inputs(spark, source_dir, _LOOKUPS)
     extract = updated_since(inputs.facts, start)
     enriched = enriched_rows(inputs, start)
     shape = {
@@ -75,7 +91,7 @@ def _tagged(df: DataFrame, key: str, tag: int) -> DataFrame:
 
 def fanout_items(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """Sales items that the lookups multiply into more report rows than extract rows."""
-    inputs = _inputs(spark, source_dir)
+    inputs = _inputs(spark, source_dir, _LOOKUPS)
     extract = updated_since(inputs.facts, start)
     keys = (
         _tagged(extract, "sales_item_key", 0)
@@ -98,7 +114,7 @@ def legacy_lookup_fanout(
     spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START
 ) -> DataFrame:
     """Per extracted item: its rows, its legacy-id matches, and the rows a left join leaves."""
-    inputs = _inputs(spark, source_dir)
+    inputs = _inputs(spark, source_dir, (FACT_TABLE, "comm_sub_old"))
     extract = updated_since(inputs.facts, start)
     keys = _tagged(extract, "sales_item_key", 0).unionByName(_tagged(inputs.legacy_ids, "id", 1))
     per_key = keys.groupBy("sales_item_key").agg(
@@ -127,7 +143,7 @@ def _orphan_counts(name: str, used: DataFrame, lookup_keys: DataFrame) -> DataFr
 
 def lookup_orphans(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """Per lookup: keys the extract uses and keys the lookup table lacks."""
-    inputs = _inputs(spark, source_dir)
+    inputs = _inputs(spark, source_dir, _LOOKUPS)
     extract = updated_since(inputs.facts, start)
     items = extract.select(F.col("sales_item_key").alias("k"))
     app_rows = inputs.app_items.join(items, F.col("item_key") == F.col("k"), "left_semi")
@@ -155,7 +171,7 @@ def fact_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     All fact rows are read, without the date filter. Distinct rows compare
     all columns with NULL equal to NULL (a group-by, not ``count(distinct)``).
     """
-    facts = _inputs(spark, source_dir).facts
+    facts = _inputs(spark, source_dir, (FACT_TABLE,)).facts
     distinct_rows = facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_key = distinct_rows.groupBy("sales_item_key").agg(
         F.sum("copies").alias("rows"),
@@ -168,7 +184,7 @@ def fact_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def negative_lead_times(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """Per lead-time column: rows with a negative value, NULL rows and the smallest value."""
-    inputs = _inputs(spark, source_dir)
+    inputs = _inputs(spark, source_dir, (FACT_TABLE, "public_holidays"))
     extract = updated_since(inputs.facts, start)
     calendar = WorkCalendar.from_table(inputs.holidays, DEFAULT_WEEKEND)
     weekend_only = calendar.without_holidays()
@@ -201,7 +217,8 @@ def negative_lead_times(spark: SparkSession, source_dir: str, start: dt.date = D
 
 def holiday_calendar_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per holiday date: listings, distinct names, unnamed listings, and whether on a weekend."""
-    holidays = _inputs(spark, source_dir).holidays.where(F.col("holiday_date").isNotNull())
+    holidays = _inputs(spark, source_dir, ("public_holidays",)).holidays
+    holidays = holidays.where(F.col("holiday_date").isNotNull())
     name = F.col("holiday_name")
     per_date = holidays.groupBy("holiday_date").agg(
         F.count(F.lit(1)).alias("listings"),
@@ -227,7 +244,7 @@ def working_day_calendar(
     ``hol_number`` those that are not holidays either, so the working days
     between two dates are a difference of two numbers.
     """
-    inputs = _inputs(spark, source_dir)
+    inputs = _inputs(spark, source_dir, ("public_holidays",))
     calendar = WorkCalendar.from_table(inputs.holidays, weekend)
     if calendar.holidays:
         first_day = first_day or dt.date(calendar.holidays[0].year, 1, 1)
@@ -277,6 +294,6 @@ GROUP BY f.item_updated_at_dt
 
 def daily_updates_sql(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """Updated rows and items per day, run as SQL over the extract and the app-item frames."""
-    inputs = _inputs(spark, source_dir)
+    inputs = _inputs(spark, source_dir, (FACT_TABLE, "retail_app_order_items"))
     frames = {"extract": updated_since(inputs.facts, start), "app_items": inputs.app_items}
     return sql_over_frames(spark, DAILY_UPDATES_SQL, frames)

@@ -32,17 +32,27 @@ from order_mart.operators.enrich import (
 )
 from order_mart.operators.incremental import DEFAULT_AS_OF, DEFAULT_START, updated_since
 from order_mart.operators.joins import hot_keys
+from order_mart.schemas import FACT_TABLE
 from order_mart.session import tune_session
-from order_mart.sources.tables import Inputs, load_inputs
+from order_mart.sources.schema_check import require_valid_inputs
+from order_mart.sources.tables import INPUT_TABLES, Inputs, load_inputs
 
+_WITH_HOLIDAYS = (FACT_TABLE, "public_holidays")
+_WITH_STORES = (FACT_TABLE, "retail_app_order_items", "retail_app_employees", "retail_app_stores")
 
-def _inputs(spark: SparkSession, source_dir: str) -> Inputs:
+
+def _inputs(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = INPUT_TABLES) -> Inputs:
+    """The inputs, after checking that the listed tables are usable."""
     tune_session(spark)
-    return load_inputs(spark, source_dir)
+    inputs = load_inputs(spark, source_dir)
+    require_valid_inputs(inputs, tables)
+    return inputs
 
 
-def _extract(spark: SparkSession, source_dir: str, start: dt.date) -> tuple[Inputs, DataFrame]:
-    inputs = _inputs(spark, source_dir)
+def _extract(
+    spark: SparkSession, source_dir: str, start: dt.date, tables: tuple[str, ...] = (FACT_TABLE,)
+) -> tuple[Inputs, DataFrame]:
+    inputs = _inputs(spark, source_dir, tables)
     return inputs, updated_since(inputs.facts, start)
 
 
@@ -114,7 +124,7 @@ def _calendar(inputs: Inputs, weekend=DEFAULT_WEEKEND) -> WorkCalendar:
 
 def lead_times_holiday(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """Milestone-to-milestone lead times, weekends and public holidays left out."""
-    inputs, facts = _extract(spark, source_dir, start)
+    inputs, facts = _extract(spark, source_dir, start, _WITH_HOLIDAYS)
     return with_durations(facts, LEAD_TIMES_HOLIDAY, _calendar(inputs))
 
 
@@ -125,7 +135,7 @@ def ageing_holiday(
     as_of: dt.date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Working days from each milestone to the as-of date, weekends and holidays left out."""
-    inputs, facts = _extract(spark, source_dir, start)
+    inputs, facts = _extract(spark, source_dir, start, _WITH_HOLIDAYS)
     return with_durations(facts, AGEING_HOLIDAY, _calendar(inputs), as_of=as_of)
 
 
@@ -158,7 +168,7 @@ def delivery_days_custom_calendar(
     By default the weekend is Saturday and Sunday and the holidays are the
     calendar's dates of 2023 only.
     """
-    inputs, facts = _extract(spark, source_dir, start)
+    inputs, facts = _extract(spark, source_dir, start, _WITH_HOLIDAYS)
     weekend = tuple(weekend)
     calendar = WorkCalendar.from_table(inputs.holidays, weekend, years=holiday_years)
     return facts.select(
@@ -179,7 +189,7 @@ def _with_stores(inputs: Inputs, facts: DataFrame) -> DataFrame:
 
 def item_store_channel(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """Each extracted item's sales channel, with the selling store for retail-app sales."""
-    inputs, facts = _extract(spark, source_dir, start)
+    inputs, facts = _extract(spark, source_dir, start, _WITH_STORES)
     return _with_stores(inputs, facts).select(
         "sales_item_key",
         "store_key",
@@ -193,7 +203,7 @@ def channel_delivery_days(
     spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START
 ) -> DataFrame:
     """Sales channel and weekend-free creation-to-delivery days of each updated item."""
-    inputs, facts = _extract(spark, source_dir, start)
+    inputs, facts = _extract(spark, source_dir, start, _WITH_STORES)
     return _with_stores(inputs, facts).select(
         "sales_item_key",
         rules.order_channel("mobile_order", "store_key", "store_name").alias("order_channel"),
@@ -205,7 +215,7 @@ def channel_delivery_days(
 
 def product_enrichment(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """Product category levels and material of each extracted item."""
-    inputs, facts = _extract(spark, source_dir, start)
+    inputs, facts = _extract(spark, source_dir, start, (FACT_TABLE, "product"))
     hot = hot_keys(facts, ["product_key"])["product_key"]
     return join_product(facts, inputs.product, hot=hot).select(
         "sales_item_key",
@@ -221,7 +231,7 @@ def commission_period_match(
     spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START
 ) -> DataFrame:
     """The commission periods of each item's SKU that contain its creation date."""
-    inputs, facts = _extract(spark, source_dir, start)
+    inputs, facts = _extract(spark, source_dir, start, (FACT_TABLE, "comm_sub"))
     hot = hot_keys(facts, ["sku"])["sku"]
     return join_effective_dated(facts, inputs.periods, hot=hot).select(
         "sales_item_key", "sku", "item_created_at_dt", "sub_start_date", "sub_end_date"

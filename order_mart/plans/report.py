@@ -40,7 +40,7 @@ from order_mart.operators.incremental import (
     updated_since_yesterday,
 )
 from order_mart.sources.schema_check import require_valid_inputs
-from order_mart.sources.stage import StageTarget, load_stage
+from order_mart.sources.stage import StageTarget, stage_load
 from order_mart.sources.tables import Inputs, load_inputs
 
 # The report's 166 columns in order: (output name, source). A source that is
@@ -312,15 +312,24 @@ def project_report(enriched: DataFrame, params: ReportParams, calendar: WorkCale
     durations.update(
         _duration_sql(params.durations_weekend, weekend_calendar, params.as_of, weekend_numbers)
     )
-    exprs = []
+    columns = []
     for name, source in REPORT_COLUMNS:
         if source != COMPUTED:
-            exprs.append(f"{_quoted(source)} AS {_quoted(name)}")
+            columns.append((name, _quoted(source)))
         elif name in rule_cols:
-            exprs.append(f"{_quoted('__rule_' + name)} AS {_quoted(name)}")
+            columns.append((name, _quoted("__rule_" + name)))
         else:
-            exprs.append(f"{durations[name]} AS {_quoted(name)}")
-    return enriched.selectExpr(*exprs)
+            columns.append((name, durations[name]))
+    return select_rename(enriched, columns)
+
+
+def select_rename(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Select and order the output: (output name, SQL expression) pairs, in one call.
+
+    A pass-through column is its quoted source name; a rename is the same
+    with another output name.
+    """
+    return df.selectExpr(*[f"{expr} AS {_quoted(name)}" for name, expr in columns])
 
 
 def report_calendar(inputs: Inputs, params: ReportParams = ReportParams()) -> WorkCalendar:
@@ -376,4 +385,4 @@ def refresh_stage(
         WorkCalendar.of(params.weekend, holidays) if holidays is not None else None
     )
     report = order_item_report(inputs, params, calendar)
-    return load_stage(spark, report, target, stage)
+    return stage_load(spark, report, target, stage)

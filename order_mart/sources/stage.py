@@ -142,7 +142,7 @@ def stage_reset(spark: SparkSession, target: StageTarget, stage: StageTarget) ->
     return schema
 
 
-def load_stage(
+def stage_load(
     spark: SparkSession, report: DataFrame, target: StageTarget, stage: StageTarget
 ) -> DataFrame:
     """Check alignment, reset the stage and append the report; returns the stage."""

@@ -16,7 +16,7 @@ from order_mart.sources.stage import (
     StageMismatchError,
     StageTarget,
     column_mismatches,
-    load_stage,
+    stage_load,
     run_stage,
     stage_alignment,
     window_append,
@@ -47,7 +47,7 @@ def test_alignment_check_names_only_the_missing_column(spark, sf001, folder):
     rows = stage_alignment(spark, report, target.read(spark)).collect()
     assert [(r.column_name, r.side) for r in rows] == [("deposit", "report")]
     with pytest.raises(StageMismatchError):
-        load_stage(spark, report, target, run_stage(folder, "a"))
+        stage_load(spark, report, target, run_stage(folder, "a"))
 
 
 def test_refresh_loads_all_rows_and_never_replaces_a_stage(spark, sf001, folder):
@@ -78,7 +78,7 @@ def test_window_append_copies_inclusive_window_elsewhere(spark, sf001, folder):
     report = report_rows(spark, sf001)
     target = _target(spark, folder, report)
     stage = run_stage(folder, "w")
-    load_stage(spark, report, target, stage)
+    stage_load(spark, report, target, stage)
     destination = StageTarget.parquet(os.path.join(folder, "dest"))
     lo, hi = dt.date(2023, 3, 1), dt.date(2023, 3, 31)
     window_append(spark, stage, destination, lo, hi)
