@@ -22,7 +22,6 @@ Three hazards of the report's joins are handled here rather than at every call:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 

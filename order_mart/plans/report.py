@@ -19,7 +19,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from order_mart.functions import rules
 from order_mart.functions.workdays import DEFAULT_WEEKEND, WorkCalendar
