@@ -138,3 +138,57 @@ def store_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
             _count_where(channel.isNull()).alias("unlabelled_rows"),
         )
     )
+
+
+def seller_sla_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: delivered rows timed against the seller promise, breaches and the worst overrun.
+
+    A breach is a delivered row whose working days from creation to delivery
+    (holidays excluded) exceed the seller's promise; rows missing either side
+    are not timed.
+    """
+    days, promise = F.col("creation_to_deliver"), F.col("seller_sla")
+    timed = days.isNotNull() & promise.isNotNull()
+    return (
+        report_rows(spark, source_dir)
+        .where(_delivered())
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_rows"),
+            _count_where(timed).alias("timed_rows"),
+            _count_where(timed & (days > promise)).alias("breached_rows"),
+            F.max(F.when(timed & (days > promise), days - promise)).alias("max_overrun_days"),
+        )
+    )
+
+
+# Ageing buckets of open items, in working days since confirmation:
+# (label, lowest age, highest age), both ends included.
+AGE_BUCKETS = [("0-2", 0, 2), ("3-5", 3, 5), ("6-10", 6, 10), ("11+", 11, None)]
+
+
+def open_item_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open items per fulfilment model and age bucket, as of the run's as-of date.
+
+    Open means not delivered, returned, closed or rejected (no operating
+    date), not complete and not cancelled. Age is the working days from
+    confirmation to the as-of date; never-confirmed items form the bucket
+    ``unconfirmed`` and items confirmed after the as-of date ``future``.
+    """
+    age = F.col("confirmation_to_date")
+    bucket = F.when(age.isNull(), F.lit("unconfirmed")).when(age < 0, F.lit("future"))
+    for label, low, high in AGE_BUCKETS:
+        inside = age >= low if high is None else age.between(low, high)
+        bucket = bucket.when(inside, F.lit(label))
+    open_rows = (
+        F.col("operating_dt").isNull() & (F.col("NIS_Value") == 0) & F.col("last_cancel_date").isNull()
+    )
+    return (
+        report_rows(spark, source_dir)
+        .where(open_rows)
+        .groupBy("shipping_by_module", bucket.alias("age_bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("open_rows"),
+            F.count_distinct("sales_item_key").alias("items"),
+        )
+    )
