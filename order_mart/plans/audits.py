@@ -45,9 +45,9 @@ _LOOKUPS = (
 
 def _inputs(spark: SparkSession, source_dir: str, tables: tuple[str, ...]) -> Inputs:
     """The inputs, after checking that the listed tables are usable."""
-    tune_session(spark)
     inputs = load_inputs(spark, source_dir)
     require_valid_inputs(inputs, tables)
+    tune_session(spark, inputs.fact_bytes() if FACT_TABLE in tables else None)
     return inputs
 
 

@@ -43,9 +43,9 @@ _WITH_STORES = (FACT_TABLE, "retail_app_order_items", "retail_app_employees", "r
 
 def _inputs(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = INPUT_TABLES) -> Inputs:
     """The inputs, after checking that the listed tables are usable."""
-    tune_session(spark)
     inputs = load_inputs(spark, source_dir)
     require_valid_inputs(inputs, tables)
+    tune_session(spark, inputs.fact_bytes())
     return inputs
 
 

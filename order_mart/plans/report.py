@@ -38,6 +38,7 @@ from order_mart.operators.incremental import (
     updated_since,
     updated_since_yesterday,
 )
+from order_mart.session import tune_session
 from order_mart.sources.schema_check import require_valid_inputs
 from order_mart.sources.stage import StageTarget, stage_load
 from order_mart.sources.tables import Inputs, load_inputs
@@ -380,6 +381,7 @@ def refresh_stage(
     the stage as read back.
     """
     inputs = load_inputs(spark, location, fmt)
+    tune_session(spark, inputs.fact_bytes())
     calendar = (
         WorkCalendar.of(params.weekend, holidays) if holidays is not None else None
     )

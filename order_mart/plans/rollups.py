@@ -25,9 +25,13 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def report_rows(spark: SparkSession, source_dir: str, params: ReportParams = ReportParams()) -> DataFrame:
-    """The order-item report over the tables in ``source_dir``."""
-    tune_session(spark)
-    return order_item_report(load_inputs(spark, source_dir), params)
+    """The order-item report over the tables in ``source_dir``.
+
+    Shuffle partitions are sized from the fact table's bytes first.
+    """
+    inputs = load_inputs(spark, source_dir)
+    tune_session(spark, inputs.fact_bytes())
+    return order_item_report(inputs, params)
 
 
 def _count_where(cond: Column) -> Column:

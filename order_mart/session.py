@@ -10,17 +10,49 @@ and to split skewed join partitions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Lower bound for spark.sql.codegen.maxFields: wider than the report's 166 columns.
 MIN_CODEGEN_FIELDS = 256
 
+# Target bytes of one shuffle partition before adaptive coalescing, and the
+# growth of the facts' on-disk bytes once decoded into shuffle rows.
+SHUFFLE_PARTITION_BYTES = 512 * 1024 * 1024
+SHUFFLE_EXPANSION = 3.0
+MAX_SHUFFLE_PARTITIONS = 500_000
+
+
+def shuffle_partitions_for(input_bytes: int) -> int:
+    """Shuffle partitions so that the facts' shuffles stay near 512 MiB per task."""
+    wanted = math.ceil(input_bytes * SHUFFLE_EXPANSION / SHUFFLE_PARTITION_BYTES)
+    return max(1, min(wanted, MAX_SHUFFLE_PARTITIONS))
+
 
-def tune_session(spark: SparkSession) -> None:
-    """Raise ``spark.sql.codegen.maxFields`` to cover the report's width."""
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from a file listing (contents are not read)."""
+    sizes = spark.read.format("binaryFile").load(path).agg(F.sum("length").alias("n"))
+    return int(sizes.first().n or 0)
+
+
+def tune_session(spark: SparkSession, fact_bytes: int | None = None) -> None:
+    """Raise session settings to the report's width and, given it, the facts' size.
+
+    ``spark.sql.codegen.maxFields`` covers the 166 columns. With ``fact_bytes``,
+    the initial shuffle partition count is raised (never lowered) to
+    :func:`shuffle_partitions_for`; adaptive execution then coalesces small
+    partitions back to its advisory size.
+    """
     fields = int(spark.conf.get("spark.sql.codegen.maxFields", "100"))
     if fields < MIN_CODEGEN_FIELDS:
         spark.conf.set("spark.sql.codegen.maxFields", str(MIN_CODEGEN_FIELDS))
+    if fact_bytes is not None:
+        wanted = shuffle_partitions_for(fact_bytes)
+        current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        if wanted > current:
+            spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

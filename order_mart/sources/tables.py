@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from order_mart.schemas import FACT_TABLE, INPUT_COLUMNS, spark_type
+from order_mart.session import input_bytes
 
 # Names of the inputs of the report, in join order.
 INPUT_TABLES = tuple(INPUT_COLUMNS)
@@ -75,6 +76,19 @@ class Inputs:
     def __post_init__(self) -> None:
         self._raw: dict[str, DataFrame] = {}
         self._frames: dict[str, DataFrame] = {}
+        self._fact_bytes: int | None = None
+
+    def fact_bytes(self) -> int | None:
+        """On-disk bytes of the fact table for file inputs, measured once; None otherwise."""
+        paths = {
+            "parquet": f"{self.location}/{FACT_TABLE}.parquet",
+            "parquet-dir": f"{self.location}/{FACT_TABLE}",
+        }
+        if self.fmt not in paths:
+            return None
+        if self._fact_bytes is None:
+            self._fact_bytes = input_bytes(self.spark, paths[self.fmt])
+        return self._fact_bytes
 
     def raw(self, name: str) -> DataFrame:
         """The table as stored, before conforming; read once per ``Inputs``."""
