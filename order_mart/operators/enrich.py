@@ -182,16 +182,27 @@ def item_lookups(chain: DataFrame, legacy_ids: DataFrame) -> DataFrame:
     )
 
 
+# Copies generated from one array at most; larger multiplicities are made in blocks.
+COPY_BLOCK = 10_000
+
+
 def expand_legacy_matches(df: DataFrame) -> DataFrame:
-    """One copy of each row per legacy match (at least one), with ``legacy_id``."""
-    copies = F.greatest(F.coalesce(F.col("legacy_matches"), F.lit(0)), F.lit(1)).cast("int")
+    """One copy of each row per legacy match (at least one), with ``legacy_id``.
+
+    Copies are generated in blocks of ``COPY_BLOCK``, so no single array
+    grows with a key's multiplicity, however many ids repeat a key.
+    """
+    copies = F.greatest(F.coalesce(F.col("legacy_matches"), F.lit(0)), F.lit(1))
+    blocks = F.sequence(F.lit(0), F.ceil(copies / F.lit(COPY_BLOCK)).cast("bigint") - 1)
+    in_block = F.least(F.lit(COPY_BLOCK), copies - F.col("__legacy_block") * COPY_BLOCK).cast("int")
     return (
-        df.withColumn("__legacy_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+        df.withColumn("__legacy_block", F.explode(blocks))
+        .withColumn("__legacy_copy", F.explode(F.array_repeat(F.lit(True), in_block)))
         .withColumn(
             "legacy_id",
             F.when(F.col("legacy_matches") > 0, F.col(ITEM_KEY)).cast("bigint"),
         )
-        .drop("__legacy_copy", "legacy_matches")
+        .drop("__legacy_block", "__legacy_copy", "legacy_matches")
     )
 
 

@@ -131,3 +131,22 @@ def test_hot_keys_are_salted_without_changing_rows(spark):
         .count()
     )
     assert buckets == HOT_SALTS
+
+
+def test_legacy_multiplicity_in_blocks(spark):
+    from order_mart.operators import enrich as enrich_module
+
+    # Made-up rows for the test: counts across a block boundary.
+    df = spark.createDataFrame(
+        [(1, None), (2, 0), (3, 1), (4, 3), (5, enrich_module.COPY_BLOCK + 2)],
+        "sales_item_key bigint, legacy_matches bigint",
+    )
+    counts = {
+        r.sales_item_key: (r.n, r.ids)
+        for r in E.expand_legacy_matches(df)
+        .groupBy("sales_item_key")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("legacy_id").alias("ids"))
+        .collect()
+    }
+    block = enrich_module.COPY_BLOCK
+    assert counts == {1: (1, 0), 2: (1, 0), 3: (1, 1), 4: (3, 3), 5: (block + 2, block + 2)}
