@@ -375,15 +375,16 @@ def refresh_stage(
     fmt: str = "parquet",
     holidays: Iterable[dt.date] | None = None,
 ) -> DataFrame:
-    """Build the report, reset ``stage`` to ``target``'s columns and load it.
+    """Build the report, create ``stage`` with ``target``'s columns and load it.
 
-    A rerun replaces the stage; the target itself is never written. Returns
-    the stage as read back.
+    The inputs and the column alignment are checked first, and either
+    problem stops the run before anything is written. Each run names a fresh
+    stage (see :func:`order_mart.sources.stage.run_stage`); an existing stage
+    is an error and is left as it is. The target itself is never written.
+    Returns the stage as read back.
     """
     inputs = load_inputs(spark, location, fmt)
     tune_session(spark, inputs.fact_bytes())
-    calendar = (
-        WorkCalendar.of(params.weekend, holidays) if holidays is not None else None
-    )
+    calendar = WorkCalendar.of(params.weekend, holidays) if holidays is not None else None
     report = order_item_report(inputs, params, calendar)
     return stage_load(spark, report, target, stage)
