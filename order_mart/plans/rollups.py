@@ -7,7 +7,7 @@ duration the rollup does not use; only the joins that decide the row count
 remain. All aggregates are partial (map-side) first, so a hot seller or
 channel does not concentrate rows in one task; distinct counts and
 distinct counts go through Spark's two-level distinct aggregation and
-percentiles through mergeable sketches.
+percentiles through per-value counts merged map-side.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from order_mart.plans.report import ReportParams, order_item_report
 from order_mart.session import tune_session
 from order_mart.sources.tables import load_inputs
 
-# Relative accuracy of the approximate percentiles: rank error at most n / 10,000.
-PERCENTILE_ACCURACY = 10_000
 
 
 def report_rows(spark: SparkSession, source_dir: str, params: ReportParams = ReportParams()) -> DataFrame:
@@ -99,8 +97,19 @@ def category_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _value_at_rank(column: str, q: float) -> Column:
+    # The value at 1-based rank ceil(q * n) of the group's ascending values.
+    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{column}`)").cast("int")
+
+
 def lead_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of creation-to-delivery days per fulfilment model."""
+    """Median and 90th percentile of creation-to-delivery days per fulfilment model.
+
+    The percentiles are exact discrete ones (the value at rank ceil(q * n)),
+    well within an approximate answer's tolerance. Spark keeps a count per
+    distinct value and merges them map-side, so memory follows the few
+    hundred distinct day counts, not the group's rows.
+    """
     days = F.col("creation_to_delivered_wk")
     return (
         report_rows(spark, source_dir)
@@ -108,8 +117,8 @@ def lead_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("shipping_by_module")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(days, 0.5, PERCENTILE_ACCURACY).alias("p50"),
-            F.percentile_approx(days, 0.9, PERCENTILE_ACCURACY).alias("p90"),
+            _value_at_rank("creation_to_delivered_wk", 0.5).alias("p50"),
+            _value_at_rank("creation_to_delivered_wk", 0.9).alias("p90"),
         )
     )
 
