@@ -151,13 +151,13 @@ def left_join(
     # literal would be folded into the join condition and drop out of the
     # shuffle key.
     right_keys = [F.col(rk).isNotNull() for _, rk in keys]
-    zero = F.array(F.pmod(F.xxhash64(*[F.col(rk) for _, rk in keys]), F.lit(1)).cast("int"))
-    buckets = zero
+    right = right.where(reduce(lambda a, b: a & b, right_keys))
+    zero = F.pmod(F.xxhash64(*[F.col(rk) for _, rk in keys]), F.lit(1)).cast("int")
     if hot:
         salts = F.sequence(F.lit(0), F.lit(HOT_SALTS - 1))
-        buckets = F.when(F.col(keys[0][1]).isin(hot), salts).otherwise(zero)
-    right = right.where(reduce(lambda a, b: a & b, right_keys)).withColumn(
-        _RIGHT_BUCKET, F.explode(buckets)
-    )
+        buckets = F.when(F.col(keys[0][1]).isin(hot), salts).otherwise(F.array(zero))
+        right = right.withColumn(_RIGHT_BUCKET, F.explode(buckets))
+    else:
+        right = right.withColumn(_RIGHT_BUCKET, zero)
     on = on & (F.col(_LEFT_BUCKET) == F.col(_RIGHT_BUCKET))
     return left.join(right, on, "left").drop(_LEFT_BUCKET, _RIGHT_BUCKET)
