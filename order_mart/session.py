@@ -23,6 +23,10 @@ MIN_CODEGEN_FIELDS = 256
 SHUFFLE_PARTITION_BYTES = 512 * 1024 * 1024
 SHUFFLE_EXPANSION = 3.0
 MAX_SHUFFLE_PARTITIONS = 500_000
+# Coalesced partition size once the facts pass LARGE_INPUT_BYTES: fewer, larger
+# tasks and output files than the 64 MiB default.
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+LARGE_INPUT_BYTES = 100 * 1024**3
 
 
 def shuffle_partitions_for(input_bytes: int) -> int:
@@ -43,7 +47,8 @@ def tune_session(spark: SparkSession, fact_bytes: int | None = None) -> None:
     ``spark.sql.codegen.maxFields`` covers the 166 columns. With ``fact_bytes``,
     the initial shuffle partition count is raised (never lowered) to
     :func:`shuffle_partitions_for`; adaptive execution then coalesces small
-    partitions back to its advisory size.
+    partitions back to its advisory size, itself raised to 256 MiB for inputs
+    of 100 GiB and more.
     """
     fields = int(spark.conf.get("spark.sql.codegen.maxFields", "100"))
     if fields < MIN_CODEGEN_FIELDS:
@@ -53,6 +58,19 @@ def tune_session(spark: SparkSession, fact_bytes: int | None = None) -> None:
         current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         if wanted > current:
             spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    if fact_bytes is not None and fact_bytes >= LARGE_INPUT_BYTES:
+        key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+        if _bytes(spark.conf.get(key, "64MB")) < ADVISORY_PARTITION_BYTES:
+            spark.conf.set(key, str(ADVISORY_PARTITION_BYTES))
+
+
+def _bytes(setting: str) -> int:
+    """A Spark size setting such as ``64MB`` or ``67108864`` in bytes."""
+    text = setting.strip().lower().removesuffix("b")
+    units = {"k": 1024, "m": 1024**2, "g": 1024**3, "t": 1024**4}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

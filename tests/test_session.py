@@ -21,3 +21,16 @@ def test_tune_never_lowers(spark, sf001):
     tune_session(spark, size)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert int(spark.conf.get("spark.sql.codegen.maxFields")) >= 256
+
+
+def test_large_inputs_raise_the_advisory_size(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key, "64MB")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        tune_session(spark, 200 * GIB)
+        assert spark.conf.get(key) == str(256 * 1024 * 1024)
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == shuffle_partitions_for(200 * GIB)
+    finally:
+        spark.conf.set(key, before)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
