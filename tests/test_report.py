@@ -1,4 +1,4 @@
-"""The report's output contract: names, order and types of its 166 columns."""
+"""The report's output shape: names, order and types of its 166 columns."""
 
 from __future__ import annotations
 
