@@ -41,3 +41,12 @@ def test_window_end_filters_nothing(spark, sf001):
     early = order_item_report(inputs, ReportParams(as_of=dt.date(2022, 1, 1))).count()
     late = order_item_report(inputs, ReportParams(as_of=dt.date(2030, 1, 1))).count()
     assert early == late > 0
+
+
+def test_rolling_mode_keeps_yesterday_and_later(spark, sf001):
+    inputs = load_inputs(spark, sf001)
+    rolling = order_item_report(inputs, ReportParams(rolling=True, today=dt.date(2023, 6, 2)))
+    fixed = order_item_report(inputs, ReportParams(start=dt.date(2023, 6, 1)))
+    cols = [c for c in fixed.columns if c != "last_refresh_time"]
+    assert rolling.count() == fixed.count() > 0
+    assert rolling.select(*cols).exceptAll(fixed.select(*cols)).count() == 0
