@@ -25,13 +25,13 @@ from order_mart.operators.durations import (
 from order_mart.operators.incremental import DEFAULT_START, updated_since
 from order_mart.operators.joins import bounded_broadcast, left_join
 from order_mart.plans.item_views import enriched_rows
-from order_mart.session import tune_session
 from order_mart.schemas import FACT_TABLE
+from order_mart.session import tune_session
 from order_mart.sources.schema_check import input_schema_check as _schema_check
 from order_mart.sources.schema_check import require_valid_inputs
 from order_mart.sources.tables import Inputs, load_inputs, sql_over_frames
 
-
+# Tables of the six lookups' joins, facts included.
 _LOOKUPS = (
     FACT_TABLE,
     "retail_app_order_items",
