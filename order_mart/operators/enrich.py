@@ -149,11 +149,16 @@ def retail_store_chain(
         emp_store = left_join(
             _employees(employees), F.broadcast(store_rows), [("employee_store_key", "store_key")]
         )
+    items = _app_items(app_items)
+    # Beyond the broadcast bound the join shuffles on the client key, where
+    # one account (a shared till login) may have sold a large share of items.
+    hot = [] if small_emp_store else hot_keys(items, ["app_client_key"])["app_client_key"]
     chain = left_join(
-        _app_items(app_items),
+        items,
         F.broadcast(emp_store) if small_emp_store else emp_store,
         [("app_client_key", "employee_client_key")],
         spread_by="app_item_key",
+        hot=hot,
     )
     return chain.select(*RETAIL_COLUMNS)
 
