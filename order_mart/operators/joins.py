@@ -48,7 +48,7 @@ _LEFT_BUCKET = "__null_bucket_left"
 _RIGHT_BUCKET = "__null_bucket_right"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
     The count stops after ``max_rows + 1`` rows, so the check stays cheap for
@@ -58,11 +58,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if within_rows([df], max_rows)[0] else df
 
 
-def within_rows(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
+def within_rows(dfs: Sequence[DataFrame], max_rows: int | None = None) -> list[bool]:
     """Whether each frame has at most ``max_rows`` rows, counted in one job.
 
-    Each frame is read only up to ``max_rows + 1`` rows.
+    Each frame is read only up to ``max_rows + 1`` rows; the bound defaults
+    to ``BROADCAST_MAX_ROWS``.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     capped = [df.limit(max_rows + 1).select(F.lit(i).alias("i")) for i, df in enumerate(dfs)]
     tagged = reduce(lambda a, b: a.unionByName(b), capped)
     counts = {r.i: r.n for r in tagged.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -72,10 +74,10 @@ def within_rows(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) ->
 def hot_keys(
     df: DataFrame,
     columns: Sequence[str],
-    sample_fraction: float = HOT_SAMPLE_FRACTION,
-    min_share: float = HOT_MIN_SHARE,
-    min_sampled_rows: int = HOT_MIN_SAMPLED_ROWS,
-    max_keys: int = HOT_MAX_KEYS,
+    sample_fraction: float | None = None,
+    min_share: float | None = None,
+    min_sampled_rows: int | None = None,
+    max_keys: int | None = None,
 ) -> dict[str, list]:
     """Per column, the non-NULL values that hold at least ``min_share`` of a row sample.
 
@@ -84,7 +86,12 @@ def hot_keys(
     are the largest counts of all; a top-k of at most ``max_keys`` values
     plus those subtotals reaches the driver, nothing unbounded. The sample
     only decides which keys get salted; no row is dropped from any result.
+    Unset limits take the module's ``HOT_*`` settings.
     """
+    sample_fraction = HOT_SAMPLE_FRACTION if sample_fraction is None else sample_fraction
+    min_share = HOT_MIN_SHARE if min_share is None else min_share
+    min_sampled_rows = HOT_MIN_SAMPLED_ROWS if min_sampled_rows is None else min_sampled_rows
+    max_keys = HOT_MAX_KEYS if max_keys is None else max_keys
     tagged = F.array(
         *[F.struct(F.lit(i).alias("c"), F.col(c).cast("string").alias("k")) for i, c in enumerate(columns)]
     )

@@ -150,3 +150,30 @@ def test_legacy_multiplicity_in_blocks(spark):
     }
     block = enrich_module.COPY_BLOCK
     assert counts == {1: (1, 0), 2: (1, 0), 3: (1, 1), 4: (3, 3), 5: (block + 2, block + 2)}
+
+
+def test_store_chain_without_broadcasts_gives_the_same_rows(spark, odd, monkeypatch):
+    from order_mart.operators import joins
+
+    inputs = load_inputs(spark, odd)
+    broadcast = E.retail_store_chain(inputs.app_items, inputs.employees, inputs.stores).collect()
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "HOT_MIN_SAMPLED_ROWS", 1)
+    monkeypatch.setattr(joins, "HOT_MIN_SHARE", 0.01)
+    monkeypatch.setattr(joins, "HOT_SAMPLE_FRACTION", 1.0)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        items = inputs.app_items.withColumnRenamed("client_key", "app_client_key")
+        assert joins.hot_keys(items, ["app_client_key"])["app_client_key"]
+        chain = E.retail_store_chain(inputs.app_items, inputs.employees, inputs.stores)
+        assert "BroadcastExchange" not in chain._jdf.queryExecution().simpleString()
+        assert normalised(chain.collect()) == normalised(broadcast)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
