@@ -177,3 +177,39 @@ def test_store_chain_without_broadcasts_gives_the_same_rows(spark, odd, monkeypa
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_salted_shuffle_joins_equal_written_order(spark, odd, monkeypatch):
+    from order_mart.operators import joins
+
+    inputs = load_inputs(spark, odd)
+    written = _chain_in_written_order(inputs).select(*KEYS).collect()
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "HOT_MIN_SAMPLED_ROWS", 1)
+    monkeypatch.setattr(joins, "HOT_MIN_SHARE", 0.005)
+    monkeypatch.setattr(joins, "HOT_SAMPLE_FRACTION", 1.0)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        extract = updated_since(inputs.facts)
+        hot = joins.hot_keys(extract, list(E.FACT_JOIN_KEYS))
+        assert hot["product_key"] and hot["sku"]
+        planned = E.enrich(
+            extract,
+            inputs.app_items,
+            inputs.employees,
+            inputs.stores,
+            inputs.product,
+            inputs.legacy_ids,
+            inputs.periods,
+        ).select(*KEYS)
+        assert "BroadcastExchange" not in planned._jdf.queryExecution().simpleString()
+        assert normalised(planned.collect()) == normalised(written)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
