@@ -9,6 +9,7 @@ columns are allowed. The report refuses to start when any problem is found.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,13 +83,20 @@ def schema_problems(table: str, schema: T.StructType | None) -> list[tuple]:
     return problems
 
 
+def _stored_schema(inputs: Inputs, table: str) -> T.StructType | None:
+    try:
+        return inputs.raw(table).schema
+    except AnalysisException:
+        return None
+
+
 def input_schema_problems(inputs: Inputs, tables: Iterable[str] = tuple(INPUT_COLUMNS)) -> list[tuple]:
+    """Problems of every listed table; the tables' footers are read concurrently."""
+    tables = list(tables)
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        schemas = list(pool.map(lambda t: _stored_schema(inputs, t), tables))
     problems = []
-    for table in tables:
-        try:
-            schema = inputs.raw(table).schema
-        except AnalysisException:
-            schema = None
+    for table, schema in zip(tables, schemas):
         problems.extend(schema_problems(table, schema))
     return problems
 
