@@ -17,8 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from order_mart.functions.workdays import WorkCalendar, working_day_number
 
@@ -123,32 +122,33 @@ def add_day_numbers(
     return df.select("*", *numbers), names
 
 
-def duration_columns(
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def duration_sql(
     specs: Sequence[tuple[str, str, str]],
     calendar: WorkCalendar,
-    as_of: dt.date | None = None,
-    numbers: dict[str, str] | None = None,
-) -> dict[str, Column]:
-    """One working-day duration column per spec, keyed by its name.
+    as_of: dt.date | None,
+    numbers: dict[str, str],
+) -> dict[str, str]:
+    """Each duration as a SQL expression over number columns from :func:`add_day_numbers`.
 
-    With ``numbers`` (from :func:`add_day_numbers`) each duration is a
-    difference of two number columns; without, the numbers are inlined.
-    The as-of date's number is a literal.
+    Handing a whole list of these to ``selectExpr`` costs one call, however
+    many durations there are. The as-of date's number is a literal.
     """
-
-    def number(milestone: str) -> Column:
-        if milestone == AS_OF:
-            if as_of is None:
-                raise ValueError("ageing durations need an as-of date")
-            return working_day_number(as_of, calendar)
-        if numbers is not None:
-            return F.col(numbers[milestone])
-        return working_day_number(milestone, calendar)
-
     out = {}
     for name, start, end in specs:
-        value = (number(end) - number(start)).cast("int")
-        out[name] = value.cast("double") if name in DOUBLE_DURATIONS else value
+        terms = []
+        for milestone in (end, start):
+            if milestone == AS_OF:
+                if as_of is None:
+                    raise ValueError("ageing durations need an as-of date")
+                terms.append(str(calendar.day_number(as_of)))
+            else:
+                terms.append(_quoted(numbers[milestone]))
+        value = f"CAST({terms[0]} - {terms[1]} AS INT)"
+        out[name] = f"CAST({value} AS DOUBLE)" if name in DOUBLE_DURATIONS else value
     return out
 
 
@@ -161,8 +161,9 @@ def with_durations(
 ) -> DataFrame:
     """``keep`` columns followed by the durations of ``specs``, one row per input row."""
     numbered, numbers = add_day_numbers(df.select(*keep, *milestones(specs)), specs, calendar, "n")
-    cols = duration_columns(specs, calendar, as_of, numbers)
-    return numbered.select(*keep, *[c.alias(n) for n, c in cols.items()])
+    exprs = [_quoted(k) for k in keep]
+    exprs += [f"{sql} AS {_quoted(n)}" for n, sql in duration_sql(specs, calendar, as_of, numbers).items()]
+    return numbered.selectExpr(*exprs)
 
 
 def lead_times_holiday(df: DataFrame, calendar: WorkCalendar, **kw) -> DataFrame:

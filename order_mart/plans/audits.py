@@ -20,7 +20,7 @@ from order_mart.operators.durations import (
     LEAD_TIMES_HOLIDAY,
     LEAD_TIMES_WEEKEND,
     add_day_numbers,
-    duration_columns,
+    duration_sql,
 )
 from order_mart.operators.incremental import DEFAULT_START, updated_since
 from order_mart.operators.joins import bounded_broadcast, left_join
@@ -183,36 +183,30 @@ def fact_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def negative_lead_times(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
-    """Per lead-time column: rows with a negative value, NULL rows and the smallest value."""
+    """Per lead-time column: rows with a negative value, NULL rows and the smallest value.
+
+    The 43 durations are unpivoted to (duration, days) rows and aggregated
+    per duration: 43 groups, combined map-side.
+    """
     inputs = _inputs(spark, source_dir, (FACT_TABLE, "public_holidays"))
     extract = updated_since(inputs.facts, start)
     calendar = WorkCalendar.from_table(inputs.holidays, DEFAULT_WEEKEND)
     weekend_only = calendar.without_holidays()
     numbered, hol = add_day_numbers(extract, LEAD_TIMES_HOLIDAY, calendar, "hol")
     numbered, wk = add_day_numbers(numbered, LEAD_TIMES_WEEKEND, weekend_only, "wk")
-    durations = duration_columns(LEAD_TIMES_HOLIDAY, calendar, numbers=hol)
-    durations.update(duration_columns(LEAD_TIMES_WEEKEND, weekend_only, numbers=wk))
-    values = numbered.select(*[c.alias(n) for n, c in durations.items()])
-    aggs = []
-    for i, name in enumerate(durations):
-        aggs += [
-            _count_where(F.col(name) < 0).alias(f"neg{i}"),
-            _count_where(F.col(name).isNull()).alias(f"null{i}"),
-            F.min(name).alias(f"min{i}"),
-        ]
-    one_row = values.agg(*aggs)
-    per_duration = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("duration"),
-                F.col(f"neg{i}").alias("negative_rows"),
-                F.col(f"null{i}").alias("null_rows"),
-                F.col(f"min{i}").alias("min_days"),
-            )
-            for i, name in enumerate(durations)
-        ]
+    durations = duration_sql(LEAD_TIMES_HOLIDAY, calendar, None, hol)
+    durations.update(duration_sql(LEAD_TIMES_WEEKEND, weekend_only, None, wk))
+    values = numbered.selectExpr(*[f"{sql} AS `{name}`" for name, sql in durations.items()])
+    days = F.col("days")
+    return (
+        values.unpivot([], list(durations), "duration", "days")
+        .groupBy("duration")
+        .agg(
+            _count_where(days < 0).alias("negative_rows"),
+            _count_where(days.isNull()).alias("null_rows"),
+            F.min(days).alias("min_days"),
+        )
     )
-    return one_row.select(F.inline(per_duration))
 
 
 def holiday_calendar_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,10 @@ from order_mart.functions.workdays import DEFAULT_WEEKEND, WorkCalendar
 from order_mart.operators.durations import (
     AGEING_HOLIDAY,
     AGEING_WEEKEND,
-    AS_OF,
-    DOUBLE_DURATIONS,
     LEAD_TIMES_HOLIDAY,
     LEAD_TIMES_WEEKEND,
     add_day_numbers,
+    duration_sql,
 )
 from order_mart.operators.enrich import enrich
 from order_mart.operators.incremental import (
@@ -276,26 +276,6 @@ def report_rule_columns(params: ReportParams) -> dict[str, Column]:
     return cols
 
 
-def _duration_sql(
-    specs: tuple[tuple[str, str, str], ...],
-    calendar: WorkCalendar,
-    as_of: dt.date,
-    numbers: dict[str, str],
-) -> dict[str, str]:
-    """Each duration as a SQL expression over precomputed number columns."""
-    out = {}
-    for name, start, end in specs:
-        terms = []
-        for milestone in (end, start):
-            if milestone == AS_OF:
-                terms.append(str(calendar.day_number(as_of)))
-            else:
-                terms.append(_quoted(numbers[milestone]))
-        value = f"CAST({terms[0]} - {terms[1]} AS INT)"
-        out[name] = f"CAST({value} AS DOUBLE)" if name in DOUBLE_DURATIONS else value
-    return out
-
-
 def project_report(enriched: DataFrame, params: ReportParams, calendar: WorkCalendar) -> DataFrame:
     """The 166 report columns, in order, from enriched extract rows.
 
@@ -308,9 +288,9 @@ def project_report(enriched: DataFrame, params: ReportParams, calendar: WorkCale
     enriched, weekend_numbers = add_day_numbers(enriched, params.durations_weekend, weekend_calendar, "wk")
     rule_cols = report_rule_columns(params)
     enriched = enriched.select("*", *[c.alias(f"__rule_{n}") for n, c in rule_cols.items()])
-    durations = _duration_sql(params.durations_holiday, calendar, params.as_of, holiday_numbers)
+    durations = duration_sql(params.durations_holiday, calendar, params.as_of, holiday_numbers)
     durations.update(
-        _duration_sql(params.durations_weekend, weekend_calendar, params.as_of, weekend_numbers)
+        duration_sql(params.durations_weekend, weekend_calendar, params.as_of, weekend_numbers)
     )
     columns = []
     for name, source in REPORT_COLUMNS:
@@ -362,8 +342,14 @@ def order_item_report(
     """
     if validate:
         require_valid_inputs(inputs)
-    calendar = calendar or report_calendar(inputs, params)
-    return project_report(enriched_extract(inputs, params), params, calendar)
+    if calendar is not None:
+        return project_report(enriched_extract(inputs, params), params, calendar)
+    # The holiday collect runs while the enrichment's own checks (hot keys,
+    # broadcast sizes) run; they are independent small jobs.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(report_calendar, inputs, params)
+        enriched = enriched_extract(inputs, params)
+        return project_report(enriched, params, pending.result())
 
 
 def refresh_stage(
