@@ -9,16 +9,8 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "sales_order_item_accum_facts",
-    "retail_app_order_items",
-    "retail_app_employees",
-    "retail_app_stores",
-    "product",
-    "comm_sub_old",
-    "comm_sub",
-    "public_holidays",
-)
+from order_mart.sources.tables import INPUT_TABLES
+
 
 
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
