@@ -23,8 +23,8 @@ MIN_CODEGEN_FIELDS = 256
 SHUFFLE_PARTITION_BYTES = 512 * 1024 * 1024
 SHUFFLE_EXPANSION = 3.0
 MAX_SHUFFLE_PARTITIONS = 500_000
-# Coalesced partition size once the facts pass LARGE_INPUT_BYTES: fewer, larger
-# tasks and output files than the 64 MiB default.
+# Coalesced partition and scan split size once the facts pass LARGE_INPUT_BYTES:
+# fewer, larger tasks and output files than the 64 MiB and 128 MiB defaults.
 ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
 LARGE_INPUT_BYTES = 100 * 1024**3
 
@@ -47,8 +47,10 @@ def tune_session(spark: SparkSession, fact_bytes: int | None = None) -> None:
     ``spark.sql.codegen.maxFields`` covers the 166 columns. With ``fact_bytes``,
     the initial shuffle partition count is raised (never lowered) to
     :func:`shuffle_partitions_for`; adaptive execution then coalesces small
-    partitions back to its advisory size, itself raised to 256 MiB for inputs
-    of 100 GiB and more.
+    partitions back to its advisory size. For inputs of 100 GiB and more the
+    advisory size and the scan split size are raised to 256 MiB, halving the
+    number of tasks and output files; the vectorised reader decodes a split in
+    batches, so task memory does not grow with it.
     """
     fields = int(spark.conf.get("spark.sql.codegen.maxFields", "100"))
     if fields < MIN_CODEGEN_FIELDS:
@@ -59,9 +61,12 @@ def tune_session(spark: SparkSession, fact_bytes: int | None = None) -> None:
         if wanted > current:
             spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
     if fact_bytes is not None and fact_bytes >= LARGE_INPUT_BYTES:
-        key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-        if _bytes(spark.conf.get(key, "64MB")) < ADVISORY_PARTITION_BYTES:
-            spark.conf.set(key, str(ADVISORY_PARTITION_BYTES))
+        for key, default in (
+            ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"),
+            ("spark.sql.files.maxPartitionBytes", "128MB"),
+        ):
+            if _bytes(spark.conf.get(key, default)) < ADVISORY_PARTITION_BYTES:
+                spark.conf.set(key, str(ADVISORY_PARTITION_BYTES))
 
 
 def _bytes(setting: str) -> int:

@@ -24,13 +24,16 @@ def test_tune_never_lowers(spark, sf001):
 
 
 def test_large_inputs_raise_the_advisory_size(spark):
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(key, "64MB")
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    keys = (
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.files.maxPartitionBytes",
+        "spark.sql.shuffle.partitions",
+    )
+    before = {k: spark.conf.get(k) for k in keys}
     try:
         tune_session(spark, 200 * GIB)
-        assert spark.conf.get(key) == str(256 * 1024 * 1024)
-        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == shuffle_partitions_for(200 * GIB)
+        assert spark.conf.get(keys[0]) == spark.conf.get(keys[1]) == str(256 * 1024 * 1024)
+        assert int(spark.conf.get(keys[2])) == shuffle_partitions_for(200 * GIB)
     finally:
-        spark.conf.set(key, before)
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        for k, v in before.items():
+            spark.conf.set(k, v)
