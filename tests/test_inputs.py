@@ -69,3 +69,19 @@ def test_sql_over_frames(spark, sf001):
     facts = load_inputs(spark, sf001).facts
     out = sql_over_frames(spark, "SELECT COUNT(*) AS n FROM f WHERE sku IS NULL", {"f": facts})
     assert out.first().n == facts.where(F.col("sku").isNull()).count()
+
+
+def test_catalog_tables_give_the_same_report(spark, sf001):
+    from order_mart.plans.report import order_item_report as report
+
+    for table in INPUT_TABLES:
+        spark.read.parquet(f"{sf001}/{table}.parquet").createOrReplaceGlobalTempView(table)
+
+    def cols(df):
+        # The refresh stamp is the clock, so it is left out of the comparison.
+        return df.drop("last_refresh_time")
+
+    from_catalog = cols(report(load_inputs(spark, "global_temp", fmt="table")))
+    from_files = cols(report(load_inputs(spark, sf001)))
+    assert from_catalog.count() == from_files.count() > 0
+    assert from_catalog.exceptAll(from_files).count() == 0
