@@ -170,6 +170,8 @@ def fact_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
     All fact rows are read, without the date filter. Distinct rows compare
     all columns with NULL equal to NULL (a group-by, not ``count(distinct)``).
+    Both group-bys combine map-side before they shuffle, so a pile of exact
+    copies or one item with a huge share of rows never reaches one task whole.
     """
     facts = _inputs(spark, source_dir, (FACT_TABLE,)).facts
     distinct_rows = facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("copies"))
