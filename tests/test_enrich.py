@@ -213,3 +213,25 @@ def test_salted_shuffle_joins_equal_written_order(spark, odd, monkeypatch):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_facts_shuffle_once_per_join_key_without_broadcasts(spark, sf01, monkeypatch):
+    from order_mart.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = report_rows(spark, sf01)._jdf.queryExecution().simpleString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    for key in ("sales_item_key#", "product_key#", "sku#"):
+        assert sum(f"hashpartitioning({key}" in line for line in exchanges) == 1, key
+    assert "BroadcastExchange" not in plan
