@@ -205,3 +205,24 @@ def open_item_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count_distinct("sales_item_key").alias("items"),
         )
     )
+
+
+def cancellation_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cancellation reason and sub-reason: cancelled rows, items and mean working days to cancel.
+
+    Cancelled rows are report rows with a last cancellation date; reasons are
+    grouped as stored (NULL is a group). The means are of the holiday-aware
+    working days from creation and from confirmation to the cancellation,
+    over rows where the duration is known.
+    """
+    return (
+        report_rows(spark, source_dir)
+        .where(F.col("last_cancel_date").isNotNull())
+        .groupBy("last_can_status_reason", "last_can_status_sub_reason")
+        .agg(
+            F.count(F.lit(1)).alias("cancelled_rows"),
+            F.count_distinct("sales_item_key").alias("items"),
+            F.avg("creation_to_cancel").alias("avg_creation_to_cancel"),
+            F.avg("confirmed_to_cancel").alias("avg_confirmed_to_cancel"),
+        )
+    )
