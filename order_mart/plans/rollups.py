@@ -226,3 +226,23 @@ def cancellation_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
             F.avg("confirmed_to_cancel").alias("avg_confirmed_to_cancel"),
         )
     )
+
+
+def dc_weekly_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week of first DC arrival and fulfilment model: arrivals, deliveries and DC-to-delivery days.
+
+    Weeks start on Monday. Delivered rows are those with the delivered flag;
+    the mean is of the holiday-aware working days from first DC arrival to
+    delivery over delivered rows where it is known.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("first_at_dc_dt"))).alias("dc_week")
+    return (
+        report_rows(spark, source_dir)
+        .where(F.col("first_at_dc_dt").isNotNull())
+        .groupBy(week, "shipping_by_module")
+        .agg(
+            F.count(F.lit(1)).alias("dc_rows"),
+            _count_where(_delivered()).alias("delivered_rows"),
+            F.avg(F.when(_delivered(), F.col("atdc_to_delivered"))).alias("avg_atdc_to_delivered"),
+        )
+    )
