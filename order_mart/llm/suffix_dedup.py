@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,7 +142,7 @@ def doubled(ranks: DataFrame, offset: int) -> DataFrame:
 
 def _levels(facts: pa.Table, docs: list[_Document]) -> list[np.ndarray | None]:
     """Per document and phrase the doublings through which it stayed repeated, -1 for unique ones."""
-    facts = facts.filter(pa.compute.is_valid(facts.column("row")))
+    facts = facts.filter(pc.is_valid(facts.column("row")))
     row, anchor, level = (facts.column(c).to_numpy() for c in ("row", "anchor", "level"))
     order = np.argsort(row, kind="stable")
     cuts = np.searchsorted(row[order], np.arange(len(docs) + 1))
