@@ -36,6 +36,9 @@ _RNG = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = (_RNG.integers(1, 1 << 63, HASHES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
 SIGNED = "doc_id long, n_shingles long, set_hash binary, signature binary"
+# Bits of the map that picks documents for confirmation at most, and of one part of it.
+MARK_BITS = 1 << 28
+SLICE_BITS = 1 << 16
 SORTED_TEXT_BYTES = 48 * 1024 * 1024
 
 
@@ -141,17 +144,46 @@ def candidates(signs: DataFrame, parts: int) -> DataFrame:
     return found.where("b IS NOT NULL").select("a", "b").unionByName(across).distinct()
 
 
+def _marks(wanted: DataFrame) -> np.ndarray:
+    """A bit map of hashed ids, eight bits for each wanted document up to MARK_BITS in all."""
+    size = SLICE_BITS
+    count = wanted.count()
+    while size < min(8 * count, MARK_BITS):
+        size *= 2
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    placed = wanted.select(F.floor(bit / SLICE_BITS).alias("slice"), (bit % SLICE_BITS).alias("bit")).distinct()
+
+    def pack(table: pa.Table) -> pa.Table:
+        bits = np.zeros(SLICE_BITS, bool)
+        bits[table.column("bit").to_numpy()] = True
+        return pa.table({"slice": table.column("slice")[:1], "bits": [np.packbits(bits).tobytes()]})
+
+    marks = np.zeros(size, bool)
+    for row in placed.groupBy("slice").applyInArrow(pack, "slice long, bits binary").toLocalIterator():
+        marks[row.slice * SLICE_BITS :][:SLICE_BITS] = np.unpackbits(np.frombuffer(row.bits, np.uint8))
+    return np.packbits(marks)
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """Full shingle sets of the wanted documents (doc_id)."""
+    """Full shingle sets of the wanted documents (doc_id).
+
+    A bit map of bounded size keeps most other documents from being read into
+    sets at all, so that texts never shuffle; the join then decides.
+    """
+    packed = _marks(wanted)
+    marks = docs.sparkSession.sparkContext.broadcast(packed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle = Shingler(words)
         for batch in batches:
-            sets = [shingle(t).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
-
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    return texts.mapInArrow(run, "doc_id long, shingles binary")
+            bit = batch.column(2).to_numpy()
+            own = batch.filter(pa.array((marks.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1))
+            sets = [shingle(t).tobytes() for t in own.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([own.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(8 * len(packed))).alias("bit")
+    sets = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", hashed)
+    return sets.mapInArrow(run, "doc_id long, shingles binary").join(wanted, "doc_id", "left_semi")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
