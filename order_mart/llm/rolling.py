@@ -78,12 +78,22 @@ def bucket_slices(keys: np.ndarray, buckets: int):
     return [(b, cuts[b], cuts[b + 1]) for b in range(buckets) if cuts[b] < cuts[b + 1]]
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, equal bytes of all of them together: these compress well in a shuffle."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The keys of :func:`packed`."""
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def requests(chunk: int, keys: np.ndarray, buckets: int) -> pa.Table:
     """Rows of REQUESTS for the keys of a chunk: ``several`` has a bit for each key that occurs more than once."""
     single = distinct(keys)
     several = member(single, repeated_within(keys))
     rows = [
-        (b, chunk, single[i:j].tobytes(), np.packbits(several[i:j]).tobytes())
+        (b, chunk, packed(single[i:j]), np.packbits(several[i:j]).tobytes())
         for b, i, j in bucket_slices(single, buckets)
     ]
     columns = zip(*rows) if rows else [[]] * 4
@@ -95,7 +105,7 @@ def answer_repeated(asked: DataFrame) -> DataFrame:
     """For each row of REQUESTS a row (chunk, bucket, bits): which of its keys occur more than once in all chunks."""
 
     def run(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
+        keys = [unpacked(k) for k in table.column("keys").to_pylist()]
         own = [
             np.unpackbits(np.frombuffer(s, np.uint8), count=len(k)).astype(bool)
             for s, k in zip(table.column("several").to_pylist(), keys)

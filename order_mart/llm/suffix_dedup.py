@@ -2,16 +2,18 @@
 
 The suffixes that are ranked start at anchors: positions whose following bytes
 hash lowest in some stretch of 96. Equal strings have equal anchors in their
-middle. The bytes from one anchor to the next are a phrase, the first rank of
-its anchor. Spark then pairs each anchor's rank with the rank 1, 2, ... anchors
-further on, drops the pairs that occur once and ranks the rest anew, so that
-each step doubles the repeated prefix it knows, until that passes the
-threshold. Only 400-byte strings whose anchors still repeat are compared
+middle. An anchor's first rank stands for the 96 bytes from it on. Spark then
+pairs each anchor's rank with the rank 1, 2, ... anchors further on, drops the
+pairs that occur once and ranks the rest anew, so that each step doubles the
+number of anchors in the repeated prefix, until that is about as long as the
+threshold allows. Only 400-byte strings whose anchors still repeat are compared
 exactly, and what they cover is removed.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,14 +35,13 @@ from order_mart.llm.rolling import (
 
 THRESHOLD = 400
 # Anchors are minima over STRETCH hashes of GRAM bytes each. Any THRESHOLD bytes then hold
-# at least two anchors that do not depend on what surrounds them.
+# at least two anchors that do not depend on what surrounds them, with the STRETCH bytes that follow.
 STRETCH, GRAM = 96, 16
-# Doublings: four phrases are some 200 bytes, about all that lies surely within the threshold.
+# Doublings: four anchors are about all that lie surely within the threshold.
 DOUBLINGS = 2
 SPAN = 1 << DOUBLINGS
 
-RANKS = "chunk int, row int, anchor int, rank long"
-FACTS = "chunk int, row int, anchor int, level int, bucket int, bits binary"
+RANKS = "place long, rank long, next long"
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -55,35 +56,35 @@ def _extreme(x: np.ndarray, pick) -> np.ndarray:
 
 
 class _Document:
-    """A document's anchors and the phrases between them."""
+    """A document's anchors and their first ranks."""
 
     def __init__(self, hashes: RangeHash, text: bytes):
         self.hashes, self.size = hashes, len(text)
-        self.anchors = self.phrases = np.zeros(0, np.uint64)
+        self.ranks = np.zeros(0, np.uint64)
         if self.size < THRESHOLD:
             return
         self.sums = hashes.sums(np.frombuffer(text, np.uint8))
         grams = (hashes.windows(self.sums, GRAM) >> np.uint64(32)).astype(np.uint32)
         lowest = np.pad(_extreme(grams, np.minimum), STRETCH - 1)
         self.chosen = _extreme(lowest, np.maximum) == grams
-        self.anchors = np.flatnonzero(self.chosen)
-        self.phrases = hashes.between(self.sums, self.anchors[:-1], self.anchors[1:])
+        anchors = np.flatnonzero(self.chosen)
+        self.ranks = hashes.between(self.sums, anchors, np.minimum(anchors + STRETCH, self.size))
 
     def periodic(self) -> np.ndarray:
-        """Phrases with two equal neighbours within the next SPAN: these need no ranking to count as repeated."""
-        same = np.zeros(len(self.phrases) + SPAN, bool)
-        same[: max(0, len(self.phrases) - 1)] = self.phrases[1:] == self.phrases[:-1]
-        return np.logical_or.reduce([same[k : k + len(self.phrases)] for k in range(SPAN)])
+        """Anchors with two equal neighbours within the next SPAN: these need no pairing to count as repeated."""
+        same = np.zeros(len(self.ranks) + SPAN, bool)
+        same[: max(0, len(self.ranks) - 1)] = self.ranks[1:] == self.ranks[:-1]
+        return np.logical_or.reduce([same[k : k + len(self.ranks)] for k in range(SPAN)])
 
     def candidates(self, levels: np.ndarray) -> np.ndarray:
-        """Hashes and starts of the THRESHOLD-byte strings whose anchors repeat as far as ``levels`` tells."""
+        """Starts of the THRESHOLD-byte strings whose anchors repeat as far as ``levels`` tells."""
         count = np.zeros(self.size + 1, np.int32)
         np.cumsum(self.chosen, out=count[1 : len(self.chosen) + 1])
         n = self.size - THRESHOLD + 1
         first = count[STRETCH - 1 :][:n]
-        phrases = count[THRESHOLD - GRAM - STRETCH + 2 :][:n] - first - 1
-        needed = np.minimum(DOUBLINGS, np.log2(np.maximum(phrases, 1)).astype(np.int8))
-        return np.flatnonzero((phrases < 1) | (levels[np.minimum(first, len(levels) - 1)] >= needed))
+        anchors = count[THRESHOLD - GRAM - STRETCH + 2 :][:n] - first
+        needed = np.array([0, 0, *(min(DOUBLINGS, k.bit_length() - 1) for k in range(2, THRESHOLD))], np.int8)
+        return np.flatnonzero(levels[first] >= needed[anchors])
 
 
 def _documents(table: pa.Table) -> tuple[list[int], list[bytes], list[_Document]]:
@@ -92,10 +93,10 @@ def _documents(table: pa.Table) -> tuple[list[int], list[bytes], list[_Document]
     return ids, texts, [_Document(hashes, t) for t in texts]
 
 
-def _ask_phrases(buckets: int):
+def _ask_ranks(buckets: int):
     def run(table: pa.Table) -> pa.Table:
         _, _, docs = _documents(table)
-        return requests(table.column("chunk")[0].as_py(), np.concatenate([d.phrases for d in docs]), buckets)
+        return requests(table.column("chunk")[0].as_py(), np.concatenate([d.ranks for d in docs]), buckets)
 
     return run
 
@@ -105,53 +106,58 @@ def _answers(table: pa.Table) -> dict[int, bytes]:
     return {b: bits for b, bits in pairs if bits is not None}
 
 
+def _places(chunk: int, docs: list[_Document]) -> np.ndarray:
+    """The place of each document's first anchor; documents are SPAN places apart."""
+    return (chunk << 32) + np.cumsum([0, *(len(d.ranks) + SPAN for d in docs[:-1])])
+
+
 def _first_ranks(buckets: int):
+    """Anchors whose first rank is repeated, with the rank of the next anchor if that is too."""
+
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, anchors, ranks = [], [], []
+        out = [np.zeros((3, 0), np.int64)]
         if table.num_rows:
             _, _, docs = _documents(table)
-            repeated = repeated_keys(np.concatenate([d.phrases for d in docs]), buckets, _answers(answers))
-            for row, doc in enumerate(docs):
-                ranked = np.r_[np.zeros(SPAN - 1, bool), ~doc.periodic()]
-                wanted = np.logical_or.reduce([ranked[k : k + len(doc.phrases)] for k in range(SPAN)])
-                found = np.flatnonzero(wanted & member(doc.phrases, repeated))
-                rows.append(np.full(len(found), row))
-                anchors.append(found)
-                ranks.append(doc.phrases[found].view(np.int64))
-        chunk = table.column("chunk")[0].as_py() if rows else 0
-        columns = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (rows, anchors, ranks)]
-        return pa.table(
-            {
-                "chunk": pa.array(np.full(len(columns[0]), chunk), pa.int32()),
-                "row": pa.array(columns[0], pa.int32()),
-                "anchor": pa.array(columns[1], pa.int32()),
-                "rank": pa.array(columns[2], pa.int64()),
-            }
-        )
+            repeated = repeated_keys(np.concatenate([d.ranks for d in docs]), buckets, _answers(answers))
+            for place, doc in zip(_places(table.column("chunk")[0].as_py(), docs), docs):
+                known = member(doc.ranks, repeated)
+                if not known.any():
+                    continue
+                unclear = np.r_[np.zeros(SPAN - 1, bool), ~doc.periodic()]
+                wanted = np.logical_or.reduce([unclear[k : k + len(doc.ranks)] for k in range(SPAN)])
+                found = np.flatnonzero(wanted & known)
+                follower = np.where(np.r_[known[1:], False], np.r_[doc.ranks[1:], doc.ranks[:1]], np.uint64(0))
+                out.append(np.stack([place + found, *(r[found].view(np.int64) for r in (doc.ranks, follower))]))
+        place, rank, follower = np.concatenate(out, axis=1)
+        return pa.table({"place": place, "rank": rank, "next": pa.array(follower, mask=follower == 0)})
 
     return run
 
 
-def doubled(ranks: DataFrame, offset: int) -> DataFrame:
-    """Ranks of prefixes twice as long: pairs with the rank ``offset`` anchors on, without those that are unique."""
-    further = ranks.select("chunk", "row", (F.col("anchor") - offset).alias("anchor"), F.col("rank").alias("next"))
-    pairs = ranks.join(further, ["chunk", "row", "anchor"])
+def paired(ranks: DataFrame, offset: int) -> DataFrame:
+    """Each anchor's rank (place, rank) with the rank ``offset`` anchors on."""
+    further = ranks.select((F.col("place") - offset).alias("place"), F.col("rank").alias("next"))
+    return ranks.join(further, "place")
+
+
+def reranked(pairs: DataFrame) -> DataFrame:
+    """A new rank for every pair of ranks that occurs more than once; the others are dropped."""
     repeated = pairs.groupBy("rank", "next").count().where("count > 1").select("rank", "next")
-    return pairs.join(repeated, ["rank", "next"]).select("chunk", "row", "anchor", F.xxhash64("rank", "next").alias("rank"))
+    return pairs.join(repeated, ["rank", "next"]).select("place", F.xxhash64("rank", "next").alias("rank"))
 
 
-def _levels(facts: pa.Table, docs: list[_Document]) -> list[np.ndarray | None]:
-    """Per document and phrase the doublings through which it stayed repeated, -1 for unique ones."""
-    facts = facts.filter(pc.is_valid(facts.column("row")))
-    row, anchor, level = (facts.column(c).to_numpy() for c in ("row", "anchor", "level"))
-    order = np.argsort(row, kind="stable")
-    cuts = np.searchsorted(row[order], np.arange(len(docs) + 1))
+def _levels(facts: pa.Table, chunk: int, docs: list[_Document]) -> list[np.ndarray | None]:
+    """Per document and anchor the doublings through which it stayed repeated, -1 for unique ones."""
+    facts = facts.filter(pc.is_valid(facts.column("place")))
+    starts = _places(chunk, docs)
+    levels = np.full(int(starts[-1] - starts[0]) + len(docs[-1].ranks) + SPAN, -1, np.int8)
+    np.maximum.at(levels, facts.column("place").to_numpy() - starts[0], facts.column("level").to_numpy().astype(np.int8))
     out = []
-    for k, doc in enumerate(docs):
-        own = order[cuts[k] : cuts[k + 1]]
-        levels = np.where(doc.periodic(), DOUBLINGS, -1).astype(np.int8)
-        np.maximum.at(levels, anchor[own], level[own].astype(np.int8))
-        out.append(levels if len(levels) and levels.max() >= 0 else None)
+    for start, doc in zip(starts - starts[0], docs):
+        # One more than there are anchors: a string may begin after the last one.
+        own = levels[start : start + len(doc.ranks) + 1]
+        own[:-1][doc.periodic()] = DOUBLINGS
+        out.append(own if own.max() >= 0 else None)
     return out
 
 
@@ -159,7 +165,7 @@ def _candidates(table: pa.Table, facts: pa.Table):
     ids, texts, docs = _documents(table)
     starts = [
         d.candidates(levels) if levels is not None else np.zeros(0, np.int64)
-        for d, levels in zip(docs, _levels(facts, docs))
+        for d, levels in zip(docs, _levels(facts, table.column("chunk")[0].as_py(), docs))
     ]
     keys = [
         d.hashes.between(d.sums, s, s + THRESHOLD) if len(s) else np.zeros(0, np.uint64) for d, s in zip(docs, starts)
@@ -215,18 +221,22 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     total = text_bytes(docs)
     buckets = bucket_count(total)
     grouped = by_chunk(docs, chunk_count(total)).groupBy("chunk")
-    phrases = answer_repeated(grouped.applyInArrow(_ask_phrases(buckets), REQUESTS))
-    ranks = written(grouped.cogroup(phrases.groupBy("chunk")).applyInArrow(_first_ranks(buckets), RANKS), "ranks")
-    known = ranks.select("chunk", "row", "anchor", F.lit(0).alias("level"))
-    for step in range(DOUBLINGS):
-        ranks = doubled(ranks, 1 << step)
-        known = known.unionByName(ranks.select("chunk", "row", "anchor", F.lit(step + 1).alias("level")))
-    none = F.lit(None)
-    facts = known.select("*", none.cast("int").alias("bucket"), none.cast("binary").alias("bits"))
-    facts = written(facts, "rank_levels")
+    first = answer_repeated(grouped.applyInArrow(_ask_ranks(buckets), REQUESTS))
+    pairs = written(grouped.cogroup(first.groupBy("chunk")).applyInArrow(_first_ranks(buckets), RANKS), "ranks")
+    known = [pairs.select("place", F.lit(0).alias("level"))]
+    pairs = pairs.where("next IS NOT NULL")
+    for step in range(1, DOUBLINGS + 1):
+        ranks = written(reranked(pairs), "ranks")
+        known.append(ranks.select("place", F.lit(step).alias("level")))
+        pairs = paired(ranks, 1 << step)
+    chunk = F.shiftright("place", 32).cast("int").alias("chunk")
+    facts = functools.reduce(DataFrame.unionByName, known).select(
+        chunk, "place", "level", F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("bits")
+    )
     strings = answer_repeated(grouped.cogroup(facts.groupBy("chunk")).applyInArrow(_ask_strings(buckets), REQUESTS))
-    place = [none.cast("int").alias(c) for c in ("row", "anchor", "level")]
-    told = facts.unionByName(strings.select("chunk", *place, "bucket", "bits"))
+    told = facts.unionByName(
+        strings.select("chunk", F.lit(None).cast("long").alias("place"), F.lit(None).cast("int").alias("level"), "bucket", "bits")
+    )
     return grouped.cogroup(told.groupBy("chunk")).applyInArrow(_remove(buckets), CLEANED)
 
 
