@@ -38,11 +38,12 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 # The report's default weekend: Friday and Saturday.
 DEFAULT_WEEKEND = ("Friday", "Saturday")
 
-# Largest holiday list read into a calendar, and the widest span (in days)
-# between its first and last holiday. Both bound the literal that every
+# Largest holiday list read into a calendar. It bounds the literals that every
 # duration expression carries.
 MAX_HOLIDAYS = 100_000
-MAX_HOLIDAY_SPAN_DAYS = 200_000
+# Holidays further apart than this are counted in arrays of their own, so that
+# a single far-off date costs one entry and not one for each day up to it.
+CLUSTER_GAP_DAYS = 3_650
 
 _EPOCH = dt.date(1970, 1, 1)
 
@@ -79,8 +80,6 @@ class WorkCalendar:
         hols = tuple(sorted({h for h in holidays if h is not None}))
         if len(hols) > MAX_HOLIDAYS:
             raise ValueError(f"more than {MAX_HOLIDAYS} holidays")
-        if hols and (hols[-1] - hols[0]).days > MAX_HOLIDAY_SPAN_DAYS:
-            raise ValueError(f"holidays span more than {MAX_HOLIDAY_SPAN_DAYS} days")
         return cls(days, hols)
 
     @classmethod
@@ -153,19 +152,29 @@ def working_day_number(day: str | dt.date, calendar: WorkCalendar) -> Column:
     hols = calendar.working_holidays()
     if not hols:
         return F.expr(f"CAST({number} AS INT)")
-    first = (hols[0] - _EPOCH).days
-    span = (hols[-1] - hols[0]).days + 1
-    # cumulative[k] = working holidays on or before first + k - 1, cumulative[0] = 0.
+    clusters = [[hols[0]]]
+    for h in hols[1:]:
+        if (h - clusters[-1][-1]).days > CLUSTER_GAP_DAYS:
+            clusters.append([])
+        clusters[-1].append(h)
+    passed = " - ".join(_holidays_passed_sql(days, cluster) for cluster in clusters)
+    return F.expr(f"CAST({number} - {passed} AS INT)")
+
+
+def _holidays_passed_sql(days: str, holidays: list[dt.date]) -> str:
+    """SQL for how many of the sorted ``holidays`` are on or before the day numbered ``days``."""
+    first = (holidays[0] - _EPOCH).days
+    span = (holidays[-1] - holidays[0]).days + 1
+    # cumulative[k] = holidays on or before first + k - 1, cumulative[0] = 0.
     cumulative = [0] * (span + 1)
-    for h in hols:
+    for h in holidays:
         cumulative[(h - _EPOCH).days - first + 1] += 1
     for k in range(1, span + 1):
         cumulative[k] += cumulative[k - 1]
     # One JSON string literal parsed by from_json: Catalyst folds it into a
     # constant array, far cheaper to plan than one literal per entry.
     array = f"from_json('{json.dumps(cumulative, separators=(',', ':'))}', 'array<int>')"
-    offset = f"least(greatest({days} - {first - 1}, 0), {span})"
-    return F.expr(f"CAST({number} - get({array}, {offset}) AS INT)")
+    return f"get({array}, least(greatest({days} - {first - 1}, 0), {span}))"
 
 
 def working_days_between(start: str | dt.date, end: str | dt.date, calendar: WorkCalendar) -> Column:

@@ -228,25 +228,19 @@ def holiday_calendar_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def working_day_calendar(
     spark: SparkSession,
     source_dir: str,
-    first_day: dt.date | None = None,
-    last_day: dt.date | None = None,
+    first_day: dt.date = dt.date(2021, 1, 1),
+    last_day: dt.date = dt.date(2024, 12, 31),
     weekend: tuple[str, ...] = DEFAULT_WEEKEND,
 ) -> DataFrame:
     """Calendar dimension: every date with weekend and holiday flags and running numbers.
 
-    By default it spans whole years, from 1 January of the first holiday's
-    year to 31 December of the last one's. ``wk_number`` counts the
-    non-weekend days from the first day up to and including each date and
+    By default it spans the years 2021 to 2024, whatever holidays are listed.
+    ``wk_number`` counts the non-weekend days from the first day up to and including each date and
     ``hol_number`` those that are not holidays either, so the working days
     between two dates are a difference of two numbers.
     """
     inputs = _inputs(spark, source_dir, ("public_holidays",))
     calendar = WorkCalendar.from_table(inputs.holidays, weekend)
-    if calendar.holidays:
-        first_day = first_day or dt.date(calendar.holidays[0].year, 1, 1)
-        last_day = last_day or dt.date(calendar.holidays[-1].year, 12, 31)
-    if first_day is None or last_day is None:
-        raise ValueError("no holidays to derive the calendar's span from; pass first_day and last_day")
     days = (last_day - first_day).days + 1
     before = first_day - dt.timedelta(days=1)
     dates = spark.range(0, days).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("cal_date"))

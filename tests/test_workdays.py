@@ -116,3 +116,11 @@ def test_calendar_rejects_bad_input():
         WorkCalendar.of(("Funday",))
     with pytest.raises(ValueError):
         WorkCalendar.of(range(7))
+
+
+def test_far_off_holidays_leave_other_durations_alone(spark):
+    near = [dt.date(2023, 1, 25), dt.date(2023, 4, 23)]
+    far = [dt.date(1, 1, 1), *near, dt.date(9999, 12, 31)]
+    rows = spark.createDataFrame([(dt.date(2023, 1, 1), dt.date(2023, 5, 1))], "a date, b date")
+    found = [rows.select(working_days_between("a", "b", WorkCalendar.of(holidays=h))).first()[0] for h in (near, far)]
+    assert found[0] == found[1]
