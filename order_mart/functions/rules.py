@@ -22,6 +22,10 @@ OPERATING_ON_DELIVERY = ("DELIVERED", "COMPLETE", "RETURNED", "CLOSED")
 OPERATING_ON_REJECTION = "REJECTED"
 # Final statuses counted as delivered.
 DELIVERED_STATUSES = ("DELIVERED", "COMPLETE")
+# Both spellings of a cancelled item's final status.
+CANCELLED_STATUSES = ("CANCELED", "CANCELLED")
+# Final statuses after which nothing is left to do for an item.
+FINAL_STATUSES = (*OPERATING_ON_DELIVERY, OPERATING_ON_REJECTION, *CANCELLED_STATUSES)
 
 # Sellers whose items are the marketplace's own house label.
 HOUSE_LABEL_SELLERS = (2622, 2623, 2624, 2625, 2626)
@@ -38,6 +42,11 @@ def _col(c: Column | str) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
 
+def has_status(status: Column | str, names: Iterable[str]) -> Column:
+    """Whether a status is one of the upper-case ``names``, ignoring case and surrounding blanks; never NULL."""
+    return F.coalesce(F.upper(F.trim(_col(status))).isin(*names), F.lit(False))
+
+
 def operating_date(
     status: Column | str, delivered_dt: Column | str, rejected_dt: Column | str
 ) -> Column:

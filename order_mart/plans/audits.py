@@ -165,16 +165,25 @@ def lookup_orphans(spark: SparkSession, source_dir: str, start: dt.date = DEFAUL
     return out
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's values; each is written with its length, and NULL as ``-``."""
+    quoted = ["`" + c.replace("`", "``") + "`" for c in columns]
+    parts = [f"coalesce(concat(length(string({c})), ':', string({c})), '-')" for c in quoted]
+    return F.expr(f"unhex(sha2(concat({', '.join(parts)}), 256))")
+
+
 def fact_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales items stored in more than one fact row: copies versus newer versions.
 
     All fact rows are read, without the date filter. Distinct rows compare
-    all columns with NULL equal to NULL (a group-by, not ``count(distinct)``).
+    all columns with NULL equal to NULL, by a SHA-256 digest of the row, so
+    that only key, update time and digest are shuffled and not the wide rows.
     Both group-bys combine map-side before they shuffle, so a pile of exact
     copies or one item with a huge share of rows never reaches one task whole.
     """
     facts = _inputs(spark, source_dir, (FACT_TABLE,)).facts
-    distinct_rows = facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = facts.select("sales_item_key", "item_updated_at_ts", row_digest(facts.columns).alias("digest"))
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_key = distinct_rows.groupBy("sales_item_key").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -187,8 +196,8 @@ def fact_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def negative_lead_times(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """Per lead-time column: rows with a negative value, NULL rows and the smallest value.
 
-    The 43 durations are unpivoted to (duration, days) rows and aggregated
-    per duration: 43 groups, combined map-side.
+    One aggregate over the extract gives a single row, which is then turned
+    into the 43 durations; an empty extract gives them too, with counts of 0.
     """
     inputs = _inputs(spark, source_dir, (FACT_TABLE, "public_holidays"))
     extract = updated_since(inputs.facts, start)
@@ -199,16 +208,12 @@ def negative_lead_times(spark: SparkSession, source_dir: str, start: dt.date = D
     durations = duration_sql(LEAD_TIMES_HOLIDAY, calendar, None, hol)
     durations.update(duration_sql(LEAD_TIMES_WEEKEND, weekend_only, None, wk))
     values = numbered.selectExpr(*[f"{sql} AS `{name}`" for name, sql in durations.items()])
-    days = F.col("days")
-    return (
-        values.unpivot([], list(durations), "duration", "days")
-        .groupBy("duration")
-        .agg(
-            _count_where(days < 0).alias("negative_rows"),
-            _count_where(days.isNull()).alias("null_rows"),
-            F.min(days).alias("min_days"),
-        )
-    )
+    counts = [
+        f"struct('{name}' AS duration, count_if(`{name}` < 0) AS negative_rows, "
+        f"count_if(`{name}` IS NULL) AS null_rows, min(`{name}`) AS min_days)"
+        for name in durations
+    ]
+    return values.selectExpr(f"array({', '.join(counts)}) AS counts").selectExpr("inline(counts)")
 
 
 def holiday_calendar_check(spark: SparkSession, source_dir: str) -> DataFrame:

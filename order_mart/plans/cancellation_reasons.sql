@@ -38,7 +38,7 @@ report AS (
            CAST(cd.wk_n - cc.wk_n AS INTEGER) AS creation_to_delivered_wk,
            CAST(cd.hol_n - cc.hol_n AS INTEGER) AS creation_to_deliver,
            CAST(cd.hol_n - cp.hol_n AS INTEGER) AS placed_to_delivered,
-           e.last_can_status_dt AS last_cancel_date,
+           upper(trim(e.status)) AS final_status,
            e.last_can_status_reason,
            e.last_can_status_sub_reason,
            CAST(cx.hol_n - cc.hol_n AS INTEGER) AS creation_to_cancel,
@@ -64,5 +64,5 @@ SELECT last_can_status_reason,
        AVG(creation_to_cancel) AS avg_creation_to_cancel,
        AVG(confirmed_to_cancel) AS avg_confirmed_to_cancel
 FROM report
-WHERE last_cancel_date IS NOT NULL
+WHERE final_status IN ('CANCELED', 'CANCELLED')
 GROUP BY last_can_status_reason, last_can_status_sub_reason

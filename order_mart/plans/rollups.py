@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from order_mart.functions import rules
 from order_mart.plans.item_views import item_store_channel
 from order_mart.plans.report import ReportParams, order_item_report
 from order_mart.session import tune_session
@@ -181,24 +182,26 @@ AGE_BUCKETS = [("0-2", 0, 2), ("3-5", 3, 5), ("6-10", 6, 10), ("11+", 11, None)]
 
 
 def open_item_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Open items per fulfilment model and age bucket, as of the run's as-of date.
+    """Open items per fulfilment model and age bucket, as of the run's as-of date."""
+    return age_open_items(report_rows(spark, source_dir))
 
-    Open means not delivered, returned, closed or rejected (no operating
-    date), not complete and not cancelled. Age is the working days from
-    confirmation to the as-of date; never-confirmed items form the bucket
-    ``unconfirmed`` and items confirmed after the as-of date ``future``.
+
+def age_open_items(report: DataFrame) -> DataFrame:
+    """Open rows and items of a report per fulfilment model and age bucket.
+
+    Open means that the status is not a final one (delivered, complete,
+    returned, closed, rejected or cancelled), whatever dates are missing. Age
+    is the working days from confirmation to the as-of date; never-confirmed
+    items form the bucket ``unconfirmed`` and items confirmed after the as-of
+    date ``future``.
     """
     age = F.col("confirmation_to_date")
     bucket = F.when(age.isNull(), F.lit("unconfirmed")).when(age < 0, F.lit("future"))
     for label, low, high in AGE_BUCKETS:
         inside = age >= low if high is None else age.between(low, high)
         bucket = bucket.when(inside, F.lit(label))
-    open_rows = (
-        F.col("operating_dt").isNull() & (F.col("NIS_Value") == 0) & F.col("last_cancel_date").isNull()
-    )
     return (
-        report_rows(spark, source_dir)
-        .where(open_rows)
+        report.where(~rules.has_status("status", rules.FINAL_STATUSES))
         .groupBy("shipping_by_module", bucket.alias("age_bucket"))
         .agg(
             F.count(F.lit(1)).alias("open_rows"),
@@ -208,16 +211,20 @@ def open_item_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cancellation_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per cancellation reason and sub-reason: cancelled rows, items and mean working days to cancel.
+    """Per cancellation reason and sub-reason: cancelled rows, items and mean working days to cancel."""
+    return count_cancellations(report_rows(spark, source_dir))
 
-    Cancelled rows are report rows with a last cancellation date; reasons are
-    grouped as stored (NULL is a group). The means are of the holiday-aware
-    working days from creation and from confirmation to the cancellation,
-    over rows where the duration is known.
+
+def count_cancellations(report: DataFrame) -> DataFrame:
+    """Cancelled rows and items of a report per cancellation reason and sub-reason.
+
+    Cancelled rows are those whose status says so, with or without a
+    cancellation date; reasons are grouped as stored (NULL is a group). The
+    means are of the holiday-aware working days from creation and from
+    confirmation to the cancellation, over rows where the duration is known.
     """
     return (
-        report_rows(spark, source_dir)
-        .where(F.col("last_cancel_date").isNotNull())
+        report.where(rules.has_status("status", rules.CANCELLED_STATUSES))
         .groupBy("last_can_status_reason", "last_can_status_sub_reason")
         .agg(
             F.count(F.lit(1)).alias("cancelled_rows"),
