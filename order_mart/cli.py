@@ -27,6 +27,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(description="Build the order-item report and load it into a stage.")
     parser.add_argument("--tables", required=True, help="folder, catalog schema or JDBC schema of the inputs")
     parser.add_argument("--format", default="parquet", choices=["parquet", "parquet-dir", "table", "jdbc"])
+    parser.add_argument(
+        "--option", action="append", default=[], metavar="KEY=VALUE", help="reader option, such as url or user for jdbc"
+    )
     parser.add_argument("--target", required=True, help="the reporting table whose columns the stage takes")
     parser.add_argument("--target-kind", default="parquet", choices=["parquet", "table"])
     parser.add_argument("--stage-root", required=True, help="folder under which each run's stage is made")
@@ -50,8 +53,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName("order_item_report").getOrCreate()
     target = StageTarget(args.target_kind, args.target)
     stage = run_stage(args.stage_root, args.run_id)
+    options = dict(pair.split("=", 1) for pair in args.option)
     started = dt.datetime.now()
-    staged = refresh_stage(spark, args.tables, target, stage, params_from(args), fmt=args.format)
+    staged = refresh_stage(spark, args.tables, target, stage, params_from(args), fmt=args.format, options=options)
     rows = staged.count()
     print(f"staged {rows} rows into {stage.name} in {(dt.datetime.now() - started).total_seconds():.1f}s")
     return 0

@@ -22,8 +22,8 @@ item → employee → store chain re-associates, so :func:`enrich` plans:
    in all three fact joins, keys that a sample shows to be hot are salted;
 4. the deferred legacy multiplication, after the last shuffle.
 
-The extract therefore crosses the network three times (item, product, SKU)
-and carries no multiplied copy through any shuffle. The individual joins are
+The extract therefore crosses the network three times at most (item, and product
+and SKU where these are too large to broadcast) and carries no multiplied copy through any shuffle. The individual joins are
 also exposed one by one.
 """
 
@@ -31,7 +31,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from order_mart.operators.joins import bounded_broadcast, hot_keys, left_join, within_rows
@@ -214,6 +215,20 @@ def expand_legacy_matches(df: DataFrame) -> DataFrame:
 FACT_JOIN_KEYS = (ITEM_KEY, "product_key", "sku")
 
 
+def row_place(df: DataFrame) -> Column:
+    """Tells the rows of one item apart, alike each time a task is repeated.
+
+    The file and the place in it, where ``df`` comes from files; otherwise a
+    hash of the row's values, which keeps exact copies together.
+    """
+    place = ["_metadata.file_path", "_metadata.row_index"]
+    try:
+        df.select(*place)
+    except AnalysisException:
+        return F.xxhash64(*df.columns)
+    return F.xxhash64(*place)
+
+
 def enrich(
     extract: DataFrame,
     app_items: DataFrame,
@@ -223,6 +238,7 @@ def enrich(
     legacy_ids: DataFrame,
     periods: DataFrame,
     hot: Mapping[str, Sequence] | None = None,
+    lookups: DataFrame | None = None,
 ) -> DataFrame:
     """The extract with all six lookups joined, rows multiplied as the SQL chain would.
 
@@ -234,14 +250,20 @@ def enrich(
 
     ``hot`` gives, per fact join key (item, product, SKU), the values to salt;
     by default they are detected from a sample of a batch extract, and a
-    streaming extract is joined without salting.
+    streaming extract is joined without salting. Products and periods that are
+    small enough are broadcast. ``lookups`` is the result of
+    :func:`item_lookups`, if it was computed before.
     """
+    small = dict(zip(FACT_JOIN_KEYS[1:], within_rows([_product(product), _periods(periods)])))
     if hot is None:
-        hot = {} if extract.isStreaming else hot_keys(extract, FACT_JOIN_KEYS)
-    lookups = item_lookups(retail_store_chain(app_items, employees, stores), legacy_ids)
+        shuffled = [key for key in FACT_JOIN_KEYS if not small.get(key)]
+        hot = {} if extract.isStreaming else hot_keys(extract, shuffled)
+    if lookups is None:
+        lookups = item_lookups(retail_store_chain(app_items, employees, stores), legacy_ids)
+    spread_by = row_place(extract) if hot.get(ITEM_KEY) else ITEM_KEY
     df = left_join(
-        extract, lookups, [(ITEM_KEY, "lookup_item_key")], spread_by=ITEM_KEY, hot=hot.get(ITEM_KEY)
+        extract, lookups, [(ITEM_KEY, "lookup_item_key")], spread_by=spread_by, hot=hot.get(ITEM_KEY)
     ).drop("lookup_item_key")
-    df = join_product(df, product, hot=hot.get("product_key"))
-    df = join_effective_dated(df, periods, hot=hot.get("sku"))
+    df = join_product(df, F.broadcast(product) if small["product_key"] else product, hot=hot.get("product_key"))
+    df = join_effective_dated(df, F.broadcast(periods) if small["sku"] else periods, hot=hot.get("sku"))
     return expand_legacy_matches(df)

@@ -22,6 +22,7 @@ Three hazards of the report's joins are handled here rather than at every call:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -34,15 +35,17 @@ NULL_BUCKETS = 64
 
 # Tasks over which each hot key's left rows are spread.
 HOT_SALTS = 32
-# Hot-key detection: the share of the sample a key must hold, the fewest
-# sampled rows that count, the sampled fraction and the most keys returned.
+# Hot-key detection: the share of the sample a key must hold, or the shuffle
+# partitions it must fill if that is less, the fewest sampled rows that count,
+# and the sampled fraction.
 HOT_MIN_SHARE = 0.002
+HOT_MIN_PARTITIONS = 4
 HOT_MIN_SAMPLED_ROWS = 50
 HOT_SAMPLE_FRACTION = 0.01
-HOT_MAX_KEYS = 1_000
 
-# Largest row count of a lookup that is broadcast on the strength of a count.
+# Largest lookup that is broadcast, in rows and in bytes of its values.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 _LEFT_BUCKET = "__null_bucket_left"
 _RIGHT_BUCKET = "__null_bucket_right"
@@ -59,16 +62,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 
 def within_rows(dfs: Sequence[DataFrame], max_rows: int | None = None) -> list[bool]:
-    """Whether each frame has at most ``max_rows`` rows, counted in one job.
+    """Whether each frame is small enough to broadcast, measured in one job.
 
     Each frame is read only up to ``max_rows + 1`` rows; the bound defaults
-    to ``BROADCAST_MAX_ROWS``.
+    to ``BROADCAST_MAX_ROWS``. Its values may take ``BROADCAST_MAX_BYTES``.
     """
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    capped = [df.limit(max_rows + 1).select(F.lit(i).alias("i")) for i, df in enumerate(dfs)]
+    capped = [df.select(F.lit(i).alias("i"), _row_bytes(df).alias("b")).limit(max_rows + 1) for i, df in enumerate(dfs)]
     tagged = reduce(lambda a, b: a.unionByName(b), capped)
-    counts = {r.i: r.n for r in tagged.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+    sizes = tagged.groupBy("i").agg(F.count(F.lit(1)).alias("n"), F.sum("b").alias("b")).collect()
+    large = {r.i for r in sizes if r.n > max_rows or r.b > BROADCAST_MAX_BYTES}
+    return [i not in large for i in range(len(dfs))]
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return reduce(lambda a, b: a + b, texts, F.lit(16 * len(df.columns))).cast("bigint")
 
 
 def hot_keys(
@@ -77,21 +86,21 @@ def hot_keys(
     sample_fraction: float | None = None,
     min_share: float | None = None,
     min_sampled_rows: int | None = None,
-    max_keys: int | None = None,
 ) -> dict[str, list]:
     """Per column, the non-NULL values that hold at least ``min_share`` of a row sample.
 
     One small job over a deterministic sample of ``columns``: a rollup of
     counts per (column, value), combined map-side, whose per-column subtotals
-    are the largest counts of all; a top-k of at most ``max_keys`` values
-    plus those subtotals reaches the driver, nothing unbounded. The sample
+    are the largest counts of all. Only so many values can hold the share, and
+    no more than these and the subtotals reach the driver. The sample
     only decides which keys get salted; no row is dropped from any result.
     Unset limits take the module's ``HOT_*`` settings.
     """
     sample_fraction = HOT_SAMPLE_FRACTION if sample_fraction is None else sample_fraction
-    min_share = HOT_MIN_SHARE if min_share is None else min_share
+    if min_share is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        min_share = min(HOT_MIN_SHARE, HOT_MIN_PARTITIONS / partitions)
     min_sampled_rows = HOT_MIN_SAMPLED_ROWS if min_sampled_rows is None else min_sampled_rows
-    max_keys = HOT_MAX_KEYS if max_keys is None else max_keys
     tagged = F.array(
         *[F.struct(F.lit(i).alias("c"), F.col(c).cast("string").alias("k")) for i, c in enumerate(columns)]
     )
@@ -104,7 +113,7 @@ def hot_keys(
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("c").isNotNull() & (F.col("n") >= min_sampled_rows))
         .orderBy(F.col("n").desc())
-        .limit(max_keys + len(columns))
+        .limit(len(columns) * (1 + math.ceil(1 / min_share)))
     )
     rows = counts.collect()
     totals = {r.c: r.n for r in rows if r.k is None}
@@ -124,14 +133,14 @@ def left_join(
     right: DataFrame,
     keys: Sequence[tuple[str, str]],
     condition: Column | None = None,
-    spread_by: str | None = None,
+    spread_by: str | Column | None = None,
     hot: Sequence | None = None,
 ) -> DataFrame:
     """``left`` LEFT OUTER JOIN ``right`` on equal key pairs and an optional condition.
 
     Every left row survives; several matches give several rows. Column names
-    of the two sides must be distinct. With ``spread_by`` (a never-NULL left
-    column), left rows whose key is NULL are spread over ``NULL_BUCKETS``
+    of the two sides must be distinct. With ``spread_by`` (a left column
+    or expression that differs between rows of one key), left rows whose key is NULL are spread over ``NULL_BUCKETS``
     partitions instead of one, and left rows whose (single) key is in ``hot``
     over ``HOT_SALTS`` partitions.
     """
@@ -144,12 +153,13 @@ def left_join(
     if hot and len(keys) != 1:
         raise ValueError("hot keys need a single join key")
 
-    spread = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(NULL_BUCKETS))
+    spread_hash = F.xxhash64(spread_by)
+    spread = F.pmod(spread_hash, F.lit(NULL_BUCKETS))
     any_null = reduce(lambda a, b: a | b, [F.col(lk).isNull() for lk, _ in keys])
     left_bucket = F.when(any_null, spread)
     if hot:
         left_bucket = left_bucket.when(
-            F.col(keys[0][0]).isin(hot), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(HOT_SALTS))
+            F.col(keys[0][0]).isin(hot), F.pmod(spread_hash, F.lit(HOT_SALTS))
         )
     left = left.withColumn(_LEFT_BUCKET, left_bucket.otherwise(F.lit(0)).cast("int"))
     # Right rows with a NULL key never match, so they are dropped up front and

@@ -30,7 +30,7 @@ from order_mart.operators.enrich import (
     join_retail_stores,
     retail_store_chain,
 )
-from order_mart.operators.incremental import DEFAULT_AS_OF, DEFAULT_START, updated_since
+from order_mart.operators.incremental import DEFAULT_AS_OF, DEFAULT_START, updated_since, updated_since_yesterday
 from order_mart.operators.joins import hot_keys
 from order_mart.schemas import FACT_TABLE
 from order_mart.session import tune_session
@@ -56,6 +56,13 @@ def _extract(
     return inputs, updated_since(inputs.facts, start)
 
 
+def updated_since_yesterday_rows(
+    spark: SparkSession, source_dir: str, today: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The extract of a daily run on ``today``: fact rows updated the day before or later."""
+    return updated_since_yesterday(_inputs(spark, source_dir, (FACT_TABLE,)).facts, today)
+
+
 def updated_since_rows(spark: SparkSession, source_dir: str, start: dt.date = DEFAULT_START) -> DataFrame:
     """The extract itself: all fact columns of the rows updated on or after ``start``."""
     return _extract(spark, source_dir, start)[1]

@@ -15,7 +15,7 @@ columns, resets the stage and loads the report into it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -249,9 +249,14 @@ class ReportParams:
 
 def extract(inputs: Inputs, params: ReportParams = ReportParams()) -> DataFrame:
     """The fact rows of the run window (repeats kept)."""
+    return run_window(inputs.facts, params)
+
+
+def run_window(facts: DataFrame, params: ReportParams) -> DataFrame:
+    """The rows of ``facts``, stored or streaming, that one run reports."""
     if params.rolling:
-        return updated_since_yesterday(inputs.facts, params.today)
-    return updated_since(inputs.facts, params.start)
+        return updated_since_yesterday(facts, params.today)
+    return updated_since(facts, params.start)
 
 
 def _quoted(name: str) -> str:
@@ -360,6 +365,7 @@ def refresh_stage(
     params: ReportParams = ReportParams(),
     fmt: str = "parquet",
     holidays: Iterable[dt.date] | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Build the report, create ``stage`` with ``target``'s columns and load it.
 
@@ -367,9 +373,10 @@ def refresh_stage(
     problem stops the run before anything is written. Each run names a fresh
     stage (see :func:`order_mart.sources.stage.run_stage`); an existing stage
     is an error and is left as it is. The target itself is never written.
-    Returns the stage as read back.
+    ``options`` go to the reader of the inputs, such as the URL and user of a
+    database. Returns the stage as read back.
     """
-    inputs = load_inputs(spark, location, fmt)
+    inputs = load_inputs(spark, location, fmt, options)
     tune_session(spark, inputs.fact_bytes())
     calendar = WorkCalendar.of(params.weekend, holidays) if holidays is not None else None
     report = order_item_report(inputs, params, calendar)

@@ -5,9 +5,9 @@ A stage is a Parquet folder, a catalog table or a JDBC table
 
 1. align: the report's columns and the target's must agree by name, case
    ignored (:func:`column_mismatches`); any mismatch blocks the load;
-2. reset: the stage is created empty with the target's columns;
-3. load: the report, reordered and cast to the target's schema, is appended
-   in one parallel write.
+2. check that the stage is new;
+3. load: the report, reordered and cast to the target's schema, becomes the
+   stage in one parallel write.
 
 Nothing is ever deleted: a stage that already exists is an error, so each
 run loads a fresh stage (see :func:`run_stage`) and old stages are left to
@@ -133,24 +133,31 @@ def stage_alignment(spark: SparkSession, report: DataFrame, target: DataFrame) -
 
 def stage_reset(spark: SparkSession, target: StageTarget, stage: StageTarget) -> T.StructType:
     """Create ``stage`` empty, with ``target``'s columns; returns that schema."""
+    schema = _fresh_schema(spark, target, stage)
+    stage.write(spark.createDataFrame([], schema), "errorifexists")
+    return schema
+
+
+def _fresh_schema(spark: SparkSession, target: StageTarget, stage: StageTarget) -> T.StructType:
+    """The schema of ``target``, once it is certain that ``stage`` is another, new table."""
     if stage == target:
         raise ValueError("the stage must differ from the target")
     if stage.exists(spark):
         raise StageExistsError(f"stage {stage.name} already exists; load a fresh stage")
-    schema = target.read(spark).schema
-    stage.write(spark.createDataFrame([], schema), "errorifexists")
-    return schema
+    return target.read(spark).schema
 
 
 def stage_load(
     spark: SparkSession, report: DataFrame, target: StageTarget, stage: StageTarget
 ) -> DataFrame:
-    """Check alignment, reset the stage and append the report; returns the stage."""
+    """Check alignment and write the report as a new stage; returns the stage.
+
+    The stage appears with its rows, so a failed load leaves none behind."""
     target_columns = target.read(spark).columns
     mismatches = column_mismatches(report.columns, target_columns)
     if mismatches:
         raise StageMismatchError(mismatches)
-    schema = stage_reset(spark, target, stage)
+    schema = _fresh_schema(spark, target, stage)
     stage.write(report.to(schema), "append")
     return stage.read(spark)
 

@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from order_mart.functions.workdays import WorkCalendar
-from order_mart.operators.enrich import enrich
-from order_mart.operators.incremental import updated_since
-from order_mart.plans.report import ReportParams, project_report
+from order_mart.operators.enrich import enrich, item_lookups, retail_store_chain
+from order_mart.plans.report import ReportParams, project_report, run_window
 from order_mart.schemas import FACT_TABLE, input_schema
 from order_mart.session import checkpoint_root, tune_session
-from order_mart.sources.tables import Inputs, load_inputs
+from order_mart.sources.schema_check import InputSchemaError, require_valid_inputs, schema_problems
+from order_mart.sources.tables import INPUT_TABLES, Inputs, load_inputs
 
 # Fact files taken into one micro-batch.
 FILES_PER_BATCH = 16
@@ -58,21 +58,53 @@ def report_feed(
     inputs: Inputs,
     params: ReportParams = ReportParams(),
     calendar: WorkCalendar | None = None,
+    lookups: DataFrame | None = None,
 ) -> DataFrame:
-    """The report's rows over a streaming ``facts`` frame and static lookups."""
+    """The report's rows over a streaming ``facts`` frame and static lookups.
+
+    ``lookups`` are the joined lookups by item, if they were stored before.
+    """
     calendar = calendar or WorkCalendar.from_table(inputs.holidays, params.weekend)
     enriched = enrich(
-        updated_since(facts, params.start),
+        run_window(facts, params),
         inputs.app_items,
         inputs.employees,
         inputs.stores,
         inputs.product,
         inputs.legacy_ids,
         inputs.periods,
+        lookups=lookups,
     )
     return project_report(enriched, params, calendar)
 
 
+def prepared_feed(
+    spark: SparkSession,
+    source_dir: str,
+    facts_folder: str,
+    state_dir: str,
+    params: ReportParams,
+    pattern: str,
+    files_per_batch: int,
+) -> DataFrame:
+    """The feed over the fact files of ``facts_folder``, once all inputs have usable columns.
+
+    The lookups by item are joined once for all batches and stored in
+    ``<state_dir>/lookups``, one folder a run, since they may have changed.
+    """
+    tune_session(spark)
+    inputs = load_inputs(spark, source_dir)
+    require_valid_inputs(inputs, [t for t in INPUT_TABLES if t != FACT_TABLE])
+    stored = spark.read.option("pathGlobFilter", pattern).parquet(facts_folder)
+    if problems := schema_problems(FACT_TABLE, stored.schema):
+        raise InputSchemaError(problems)
+    chain = retail_store_chain(inputs.app_items, inputs.employees, inputs.stores)
+    path = f"{state_dir}/lookups/{uuid.uuid4().hex}"
+    item_lookups(chain, inputs.legacy_ids).write.parquet(path)
+    facts = fact_stream(spark, facts_folder, pattern, files_per_batch)
+    return report_feed(facts, inputs, params, lookups=spark.read.parquet(path))
+
+
 def run_report_feed(
     spark: SparkSession,
     source_dir: str,
@@ -87,9 +119,7 @@ def run_report_feed(
     Returns the committed rows. Rerunning with the same ``state_dir`` only
     processes files that arrived since.
     """
-    tune_session(spark)
-    inputs = load_inputs(spark, source_dir)
-    feed = report_feed(fact_stream(spark, facts_folder, pattern, files_per_batch), inputs, params)
+    feed = prepared_feed(spark, source_dir, facts_folder, state_dir, params, pattern, files_per_batch)
     query = (
         feed.writeStream.format("parquet")
         .option("path", f"{state_dir}/rows")
@@ -129,9 +159,7 @@ def run_channel_counts(
     appended count updates (``updates``). Restarting with the same folder
     resumes after the last committed batch.
     """
-    tune_session(spark)
-    inputs = load_inputs(spark, source_dir)
-    feed = report_feed(fact_stream(spark, facts_folder, pattern, files_per_batch), inputs, params)
+    feed = prepared_feed(spark, source_dir, facts_folder, state_dir, params, pattern, files_per_batch)
     query = (
         channel_counts_stream(feed.select("creation_date", "order_channel"))
         .writeStream.outputMode("update")
@@ -152,21 +180,27 @@ def read_channel_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def _stored_facts(source_dir: str) -> str:
+    # A pattern that only the fact table matches: by a plain path a stream reads folders but no single file.
+    return f"{source_dir}/{FACT_TABLE}.parque[t]"
+
+
 def _fresh_state_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def streaming_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_channel_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Counts per creation date and channel after the whole fact table has streamed.
 
-    The fact table of ``source_dir`` is the stream; state goes to a new
-    folder under the session's checkpoint folder.
+    The fact table of ``source_dir``, a file or a folder of them, is the
+    stream. A named ``state_dir`` resumes from its progress; without one, state
+    goes to a new folder under the session's checkpoint folder.
     """
-    state = _fresh_state_dir(spark, "channel_counts")
-    return run_channel_counts(spark, source_dir, source_dir, state, pattern=f"{FACT_TABLE}.parquet")
+    state = state_dir or _fresh_state_dir(spark, "channel_counts")
+    return run_channel_counts(spark, source_dir, _stored_facts(source_dir), state)
 
 
-def streaming_report_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_report_feed(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """The report's rows, produced by streaming the fact table of ``source_dir``."""
-    state = _fresh_state_dir(spark, "report_feed")
-    return run_report_feed(spark, source_dir, source_dir, state, pattern=f"{FACT_TABLE}.parquet")
+    state = state_dir or _fresh_state_dir(spark, "report_feed")
+    return run_report_feed(spark, source_dir, _stored_facts(source_dir), state)

@@ -30,7 +30,7 @@ def spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="order-mart-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="order-mart-ckpt-"))
     return session
 
 

@@ -235,3 +235,20 @@ def test_facts_shuffle_once_per_join_key_without_broadcasts(spark, sf01, monkeyp
     for key in ("sales_item_key#", "product_key#", "sku#"):
         assert sum(f"hashpartitioning({key}" in line for line in exchanges) == 1, key
     assert "BroadcastExchange" not in plan
+
+
+def test_rows_of_one_hot_item_are_joined_in_several_tasks(spark, tmp_path):
+    # Rows made up for the test: exact copies of one item.
+    spark.range(2000).selectExpr("7L AS sales_item_key").write.parquet(str(tmp_path / "facts"))
+    facts = spark.read.parquet(str(tmp_path / "facts")).where("sales_item_key > 0")
+    lookup = spark.createDataFrame([(7, "a"), (7, "b")], "item bigint, v string")
+    keys = [("sales_item_key", "item")]
+    saved = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = left_join(facts, lookup.hint("merge"), keys, spread_by=E.row_place(facts), hot=[7])
+        tasks = joined.groupBy(F.spark_partition_id().alias("task"), "v").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", saved)
+    assert len({r.task for r in tasks}) > 3
+    assert sum(r["count"] for r in tasks) == 4000
