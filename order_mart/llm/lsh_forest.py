@@ -7,7 +7,8 @@ that shares its prefix, at a depth that grows where a region is crowded.
 Sorting by range spreads a large group over many tasks, and a document has a
 fixed number of candidates however large its group is. Candidates are
 confirmed on their full shingle sets, and only as long as they are not yet in
-one component.
+one component. A document that met only edited copies of its partner is then
+compared with the most linked document of their component.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ SIGNED = "doc_id long, n_shingles long, set_hash binary, signature binary"
 MARK_BITS = 1 << 28
 SLICE_BITS = 1 << 16
 SORTED_TEXT_BYTES = 48 * 1024 * 1024
+# Tasks over which the copies of one set are spread.
+COPY_SALTS = 64
 
 
 class Shingler:
@@ -203,14 +206,47 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(second, "b").join(first, "a").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _across(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs whose ends are not connected by ``links`` yet."""
-    known = components(links)
+def _confirmed_among(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """:func:`confirmed` for few pairs: only the sets that they need are shuffled."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return confirmed(pairs, sets.join(needed, "doc_id", "left_semi"), percent)
+
+
+def _across(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs whose ends are in different components, with the components as ``a_in`` and ``b_in``."""
     ends = pairs
     for end in ("a", "b"):
         own = known.select(F.col("id").alias(end), F.col("component_id").alias(f"{end}_in"))
-        ends = ends.join(own, end, "left")
-    return ends.where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
+        ends = ends.join(own, end, "left").withColumn(f"{end}_in", F.coalesce(f"{end}_in", end))
+    return ends.where("a_in != b_in")
+
+
+def _with_centres(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """For pairs that ``links`` leave apart: each end with the most linked document of the other's component."""
+    known = written(components(links), "components")
+    linked = links.where("a != b").select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
+    most = F.max(F.struct("n", (-F.col("id")).alias("id")))
+    centres = written(known.join(linked, "id").groupBy("component_id").agg((-most["id"]).alias("centre")), "centres")
+    apart = written(_across(pairs, known), "apart")
+    met = apart.select(F.col("a").alias("id"), F.col("b_in").alias("component_id")).unionByName(
+        apart.select(F.col("b").alias("id"), F.col("a_in").alias("component_id"))
+    )
+    tried = met.distinct().join(centres, "component_id")
+    fresh = tried.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    return fresh.join(pairs, ["a", "b"], "left_anti")
+
+
+def _equal_sets(full: DataFrame) -> DataFrame:
+    """Each document (b) with the smallest id of an equal set (a).
+
+    Copies are dealt over COPY_SALTS tasks, so that no task sees a whole group.
+    """
+    same_set = ["set_hash", "n_shingles"]
+    salted = full.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SALTS)))
+    parts = salted.groupBy(*same_set, "salt").agg(F.min("doc_id").alias("least"))
+    first = parts.groupBy(*same_set).agg(F.min("least").alias("a"))
+    told = parts.drop("least").join(first, same_set)
+    return salted.join(told, [*same_set, "salt"]).select("a", F.col("doc_id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -224,9 +260,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILAR_PERC
     signs = written(signed(docs, words), "signatures")
     full = signs.where("signature IS NOT NULL")
     # Equal sets are one candidate, the smallest id, to which the others are linked at once.
-    alike = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
-    same = full.join(alike, ["set_hash", "n_shingles"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    same = written(same, "equal_sets")
+    same = written(_equal_sets(full), "equal_sets")
     single = full.join(same.where("a = b").select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
     pairs = written(candidates(single, chunk_count(text_bytes(docs), SORTED_TEXT_BYTES)), "candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -234,10 +268,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILAR_PERC
     # One partner of each document first; then those that this leaves in different components.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = written(confirmed(nearest, sets, percent), "confirmed")
-    rest = written(_across(pairs.join(nearest, ["a", "b"], "left_anti"), links), "unconnected")
-    needed = rest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    more = confirmed(rest, sets.join(needed, "doc_id", "left_semi"), percent)
-    groups = components(links.unionByName(more).unionByName(same))
+    rest = pairs.join(nearest, ["a", "b"], "left_anti")
+    rest = written(_across(rest, components(links)).select("a", "b"), "unconnected")
+    links = written(links.unionByName(_confirmed_among(rest, sets, percent)).unionByName(same), "confirmed")
+    central = written(_with_centres(pairs, links), "centre_pairs")
+    groups = components(links.unionByName(_confirmed_among(central, sets, percent)))
     found = signs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
