@@ -1,9 +1,12 @@
 """Text likelihood under a unigram model over subwords, summed over all segmentations.
 
 The pieces and their first weights come from an existing vocabulary; one round
-of expectation maximisation over the word counts of the corpus turns them into
-probabilities. A word's probability is the sum over every way to build it from
-pieces, by a forward recursion in log space over its lattice. It is computed
+of expectation maximisation over the distinct words of the corpus turns them
+into probabilities. A word's probability is the sum over every way to build it
+from pieces, by a forward recursion in log space over its lattice, and of one
+more way: words of the training texts are pieces of their own, with their
+counts less a discount. The discounts are what is left for spelling a word,
+so the probabilities of all words and the end add up to one at most. It is computed
 once per distinct word of the corpus. Documents meet the words of their chunk,
 not of the corpus, so nothing that grows with the vocabulary is broadcast.
 """
@@ -27,6 +30,8 @@ from order_mart.llm.rolling import RangeHash, by_chunk, in_order
 
 WORD_START = "▁".encode()
 SMOOTHING = 0.1
+# What each distinct word's count gives up in favour of words that are spelled from pieces.
+DISCOUNT = 0.75
 # Words of one length whose lattices are computed together.
 TOGETHER = 4096
 _FILTER_BITS = 20
@@ -158,18 +163,28 @@ def _piece_counts(path: str):
         lattice = Lattice(pieces, np.log(weights / weights.sum()))
         total = np.zeros(len(pieces))
         for batch in batches:
-            total += lattice.expected(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_numpy())
+            total += lattice.expected(batch.column(0).cast(pa.binary()).to_pylist(), np.ones(batch.num_rows))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], names=["piece", "expected"])
 
     return run
 
 
-def _score_words(path: str, logs):
+def word_log(spelled: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """Natural log of words' probabilities, from those of their spelling and their training counts.
+
+    ``total``: training tokens, ends included; ``distinct``: distinct training words.
+    """
+    whole = np.log(np.maximum(counts - DISCOUNT, 1e-300))
+    return np.logaddexp(whole, np.log(DISCOUNT * distinct + 0.5) + spelled) - np.log(total + 1)
+
+
+def _score_words(path: str, logs, stop: float, total: int, distinct: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(vocabulary(path)[0], logs.value)
         for batch in batches:
-            marginal = lattice.marginals(batch.column(0).cast(pa.binary()).to_pylist()) / np.log(10)
+            spelled = lattice.marginals(batch.column(0).cast(pa.binary()).to_pylist()) + stop
+            marginal = word_log(spelled, batch.column(1).to_numpy(), total, distinct) / np.log(10)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(marginal)], names=["word", "c", "marginal"])
 
     return run
@@ -218,7 +233,7 @@ def score_texts(docs: DataFrame, learned, vocabulary_file: str) -> DataFrame:
     words = written(chunk_words.groupBy("word").agg(F.sum("trained").alias("c")), "words")
     ends = docs.where(learned).count()
     tokens, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    total, distinct = tokens + ends, distinct + (ends > 0)
+    total = tokens + ends
 
     pieces, weights = vocabulary(vocabulary_file)
     expected = np.zeros(len(pieces))
@@ -227,12 +242,13 @@ def score_texts(docs: DataFrame, learned, vocabulary_file: str) -> DataFrame:
         expected[row[0]] = row[1]
     # The vocabulary's own weights stand for one more token, so that no piece is impossible.
     expected += weights / weights.sum()
-    everything = expected.sum() + ends + SMOOTHING
+    everything = expected.sum() + distinct + 1  # a spelled word ends once
     logs = spark.sparkContext.broadcast(np.log(expected / everything))
-    scored = words.mapInArrow(_score_words(vocabulary_file, logs), KNOWN_WORDS)
+    stop = float(np.log((distinct + 1) / everything))
+    scored = words.mapInArrow(_score_words(vocabulary_file, logs, stop, total, distinct), KNOWN_WORDS)
     known = chunk_words.select("chunk", "word").join(scored, "word")
-    end_log = float(np.log10((ends + SMOOTHING) / everything))
-    run = _score_documents(ends, end_log, total, distinct)
+    end_log = float(np.log10((ends + 0.5) / (total + 1)))
+    run = _score_documents(ends, end_log, total, distinct + (ends > 0))
     result = grouped.cogroup(known.groupBy("chunk")).applyInArrow(run, SCORES)
     return result.withColumn("train_tokens", F.lit(total).cast("long"))
 
