@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -52,6 +52,18 @@ def append_columns(
     return df.select(*[F.col(f"`{c}`") for c in columns]).mapInArrow(run, schema)
 
 
+def rows_where(docs: DataFrame, text_col: str, compute: Callable[[DataFrame, str], DataFrame], condition: Column) -> DataFrame:
+    """Rows of ``docs`` that meet a condition on columns computed from their text.
+
+    ``compute`` takes a frame and the name of its text column and adds columns.
+    The columns of ``docs`` have neutral names meanwhile, so that none of them
+    is taken for a computed one.
+    """
+    neutral = [f"_{i}" for i in range(len(docs.columns))]
+    found = compute(docs.toDF(*neutral), neutral[docs.columns.index(text_col)])
+    return found.where(condition).select(*neutral).toDF(*docs.columns)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written under the shared checkpoint folder and read back.
 

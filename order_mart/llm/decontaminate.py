@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
-from order_mart.llm.common import append_columns, documents, written
+from order_mart.llm.common import append_columns, documents, rows_where, written
 
 WINDOW = 13
 # Benchmark text that one pass holds in every task.
@@ -147,9 +147,7 @@ def contaminated():
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without its contaminated documents; all others are unchanged."""
-    columns = docs.columns
-    found = find_contamination(docs, benchmark, text_col)
-    return found.where(~contaminated()).select(*[F.col(f"`{c}`") for c in columns])
+    return rows_where(docs, text_col, lambda df, text: find_contamination(df, benchmark, text), ~contaminated())
 
 
 def cut_passages(text: str, hit_runs: list[int]) -> str:

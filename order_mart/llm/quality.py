@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
-from order_mart.llm.common import append_columns, documents
+from order_mart.llm.common import append_columns, documents, rows_where
 
 BLOCK_BYTES = 512
 LEVEL = 3
@@ -120,7 +120,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_T
     ]
     ids = chosen[0].unionByName(chosen[1]).select(F.col("doc_id").alias("labelled_id"), "quality")
     rows = (
-        docs.join(F.broadcast(ids), F.col("doc_id") == F.col("labelled_id"))
+        docs.select("doc_id", "text")
+        .join(F.broadcast(ids), F.col("doc_id") == F.col("labelled_id"))
         .where(F.length("text") > 0)
         .select("doc_id", "quality", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
         .collect()
@@ -158,6 +159,11 @@ def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -
     return append_columns(docs, [text_col], start, fields)
 
 
+def without_low_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents that score less than KEEP_SCORE; all others are unchanged."""
+    return rows_where(docs, text_col, lambda df, text: with_quality(df, model, text), F.col("predicted") == 1)
+
+
 def held_out(id_col: str = "doc_id"):
     """True for the quarter of documents that is never trained on."""
     return F.crc32(F.col(id_col).cast("string")) % 4 == 2
