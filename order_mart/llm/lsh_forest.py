@@ -232,8 +232,7 @@ def _with_centres(pairs: DataFrame, links: DataFrame) -> DataFrame:
         apart.select(F.col("b").alias("id"), F.col("a_in").alias("component_id"))
     )
     tried = met.distinct().join(centres, "component_id")
-    fresh = tried.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    return fresh.join(pairs, ["a", "b"], "left_anti")
+    return tried.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
 def _equal_sets(full: DataFrame) -> DataFrame:
@@ -271,7 +270,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILAR_PERC
     rest = pairs.join(nearest, ["a", "b"], "left_anti")
     rest = written(_across(rest, components(links)).select("a", "b"), "unconnected")
     links = written(links.unionByName(_confirmed_among(rest, sets, percent)).unionByName(same), "confirmed")
-    central = written(_with_centres(pairs, links), "centre_pairs")
+    # All other pairs were connected before.
+    central = written(_with_centres(rest.unionByName(nearest), links).join(pairs, ["a", "b"], "left_anti"), "centre_pairs")
     groups = components(links.unionByName(_confirmed_among(central, sets, percent)))
     found = signs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")
