@@ -7,8 +7,9 @@ that shares its prefix, at a depth that grows where a region is crowded.
 Sorting by range spreads a large group over many tasks, and a document has a
 fixed number of candidates however large its group is. Candidates are
 confirmed on their full shingle sets, and only as long as they are not yet in
-one component. A document that met only edited copies of its partner is then
-compared with the most linked document of their component.
+one component. Where many documents share a prefix, most of them never met;
+an exact join over all documents that met any other finds the similar ones
+that are still in different components.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql.window import Window
 from order_mart.llm.common import chunk_count, documents, text_bytes, written
 from order_mart.llm.links import components
 from order_mart.llm.rolling import RangeHash, distinct
+from order_mart.llm.set_join import possible_pairs
 
 SIMILAR_PERCENT = 80
 HASHES = 64
@@ -221,20 +223,6 @@ def _across(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return ends.where("a_in != b_in")
 
 
-def _with_centres(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """For pairs that ``links`` leave apart: each end with the most linked document of the other's component."""
-    known = written(components(links), "components")
-    linked = links.where("a != b").select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
-    most = F.max(F.struct("n", (-F.col("id")).alias("id")))
-    centres = written(known.join(linked, "id").groupBy("component_id").agg((-most["id"]).alias("centre")), "centres")
-    apart = written(_across(pairs, known), "apart")
-    met = apart.select(F.col("a").alias("id"), F.col("b_in").alias("component_id")).unionByName(
-        apart.select(F.col("b").alias("id"), F.col("a_in").alias("component_id"))
-    )
-    tried = met.distinct().join(centres, "component_id")
-    return tried.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-
-
 def _equal_sets(full: DataFrame) -> DataFrame:
     """Each document (b) with the smallest id of an equal set (a).
 
@@ -269,10 +257,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILAR_PERC
     links = written(confirmed(nearest, sets, percent), "confirmed")
     rest = pairs.join(nearest, ["a", "b"], "left_anti")
     rest = written(_across(rest, components(links)).select("a", "b"), "unconnected")
-    links = written(links.unionByName(_confirmed_among(rest, sets, percent)).unionByName(same), "confirmed")
-    # All other pairs were connected before.
-    central = written(_with_centres(rest.unionByName(nearest), links).join(pairs, ["a", "b"], "left_anti"), "centre_pairs")
-    groups = components(links.unionByName(_confirmed_among(central, sets, percent)))
+    links = written(links.unionByName(_confirmed_among(rest, sets, percent)), "confirmed")
+    # In a crowd most documents never met: all that are similar and still apart.
+    known = components(links).withColumnRenamed("id", "doc_id")
+    placed = sets.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    hidden = written(possible_pairs(placed, percent).join(pairs, ["a", "b"], "left_anti"), "hidden_pairs")
+    groups = components(links.unionByName(_confirmed_among(hidden, sets, percent)).unionByName(same))
     found = signs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
