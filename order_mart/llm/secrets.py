@@ -105,12 +105,20 @@ def base_spans(text: str, hinted: bool) -> list[tuple[int, str, int]]:
     return [(s, ("assign", "access", "hex")[k], e) for s, k, e in sorted(found)]
 
 
+def _covered(start: int, end: int, spans: list[tuple[int, str, int]]) -> bool:
+    """True if ``spans``, sorted by start, leave no character of [start, end) out."""
+    for s, _, e in spans:
+        if s <= start < e:
+            start = e
+    return start >= end
+
+
 def guessed_spans(text: str, taken: list[tuple[int, str, int]], words: dict[str, int]) -> list[tuple[int, str, int]]:
-    """Values in credential contexts that no fixed pattern covers and that are costly to guess."""
+    """Values in credential contexts that are costly to guess and that fixed patterns do not cover whole."""
     found = []
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        if not any(s < end and start < e for s, _, e in taken) and guess_cost(m[m.lastindex], words) >= SECRET_GUESSES:
+        if not _covered(start, end, taken) and guess_cost(m[m.lastindex], words) >= SECRET_GUESSES:
             found.append((start, "guess", end))
     return found
 
