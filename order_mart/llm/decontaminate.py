@@ -99,10 +99,11 @@ def find_contamination(
     items = benchmark.where(F.col("item_id").isNotNull()).select(
         F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")
     )
+    items = written(items.distinct(), "benchmark_items")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = int(size // slice_bytes) + 1
     for k in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == k).collect()
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k).collect()
         rows = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in part])
         docs = _scan(docs, text_col, rows, first=k == 0)
         if k + 1 < slices:
