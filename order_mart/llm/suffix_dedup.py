@@ -56,36 +56,34 @@ def _extreme(x: np.ndarray, pick) -> np.ndarray:
 
 
 class _Document:
-    """A document's anchors and their first ranks."""
+    """A document's anchors and their first ranks; what else its bytes give is worked out when needed."""
 
     def __init__(self, hashes: RangeHash, text: bytes):
-        self.hashes, self.size = hashes, len(text)
-        self.ranks = np.zeros(0, np.uint64)
-        if self.size < THRESHOLD:
+        self.hashes, self.text = hashes, text
+        self.anchors, self.ranks = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        if len(text) < THRESHOLD:
             return
-        self.sums = hashes.sums(np.frombuffer(text, np.uint8))
-        grams = (hashes.windows(self.sums, GRAM) >> np.uint64(32)).astype(np.uint32)
+        sums = hashes.sums(np.frombuffer(text, np.uint8))
+        grams = (hashes.windows(sums, GRAM) >> np.uint64(32)).astype(np.uint32)
         lowest = np.pad(_extreme(grams, np.minimum), STRETCH - 1)
-        self.chosen = _extreme(lowest, np.maximum) == grams
-        anchors = np.flatnonzero(self.chosen)
-        self.ranks = hashes.between(self.sums, anchors, np.minimum(anchors + STRETCH, self.size))
-
-    def periodic(self) -> np.ndarray:
-        """Anchors with two equal neighbours within the next SPAN: these need no pairing to count as repeated."""
-        same = np.zeros(len(self.ranks) + SPAN, bool)
-        same[: max(0, len(self.ranks) - 1)] = self.ranks[1:] == self.ranks[:-1]
-        return np.logical_or.reduce([same[k : k + len(self.ranks)] for k in range(SPAN)])
+        self.anchors = np.flatnonzero(_extreme(lowest, np.maximum) == grams)
+        self.ranks = hashes.between(sums, self.anchors, np.minimum(self.anchors + STRETCH, len(text)))
 
     def candidates(self, levels: np.ndarray) -> np.ndarray:
         """Starts of the THRESHOLD-byte strings whose anchors repeat as far as ``levels`` tells."""
-        count = np.zeros(self.size + 1, np.int32)
-        np.cumsum(self.chosen, out=count[1 : len(self.chosen) + 1])
-        n = self.size - THRESHOLD + 1
-        first = count[STRETCH - 1 :][:n]
-        anchors = count[THRESHOLD - GRAM - STRETCH + 2 :][:n] - first
+        n = len(self.text) - THRESHOLD + 1
+        start = np.arange(n)
+        first = np.searchsorted(self.anchors, start + STRETCH - 1)
+        anchors = np.searchsorted(self.anchors, start + THRESHOLD - GRAM - STRETCH + 2) - first
         needed = np.array([0, 0, *(min(DOUBLINGS, k.bit_length() - 1) for k in range(2, THRESHOLD))], np.int8)
         return np.flatnonzero(levels[first] >= needed[anchors])
 
+    def strings(self, starts: np.ndarray) -> np.ndarray:
+        """Hashes of the THRESHOLD-byte strings at ``starts``."""
+        if not len(starts):
+            return np.zeros(0, np.uint64)
+        return self.hashes.between(self.hashes.sums(np.frombuffer(self.text, np.uint8)), starts, starts + THRESHOLD)
+
 
 def _documents(table: pa.Table) -> tuple[list[int], list[bytes], list[_Document]]:
     ids, texts = in_order(table)
@@ -123,9 +121,7 @@ def _first_ranks(buckets: int):
                 known = member(doc.ranks, repeated)
                 if not known.any():
                     continue
-                unclear = np.r_[np.zeros(SPAN - 1, bool), ~doc.periodic()]
-                wanted = np.logical_or.reduce([unclear[k : k + len(doc.ranks)] for k in range(SPAN)])
-                found = np.flatnonzero(wanted & known)
+                found = np.flatnonzero(known)
                 follower = np.where(np.r_[known[1:], False], np.r_[doc.ranks[1:], doc.ranks[:1]], np.uint64(0))
                 out.append(np.stack([place + found, *(r[found].view(np.int64) for r in (doc.ranks, follower))]))
         place, rank, follower = np.concatenate(out, axis=1)
@@ -156,7 +152,6 @@ def _levels(facts: pa.Table, chunk: int, docs: list[_Document]) -> list[np.ndarr
     for start, doc in zip(starts - starts[0], docs):
         # One more than there are anchors: a string may begin after the last one.
         own = levels[start : start + len(doc.ranks) + 1]
-        own[:-1][doc.periodic()] = DOUBLINGS
         out.append(own if own.max() >= 0 else None)
     return out
 
@@ -167,10 +162,7 @@ def _candidates(table: pa.Table, facts: pa.Table):
         d.candidates(levels) if levels is not None else np.zeros(0, np.int64)
         for d, levels in zip(docs, _levels(facts, table.column("chunk")[0].as_py(), docs))
     ]
-    keys = [
-        d.hashes.between(d.sums, s, s + THRESHOLD) if len(s) else np.zeros(0, np.uint64) for d, s in zip(docs, starts)
-    ]
-    return ids, texts, starts, keys
+    return ids, texts, starts, [d.strings(s) for d, s in zip(docs, starts)]
 
 
 def _ask_strings(buckets: int):
