@@ -169,18 +169,36 @@ def join_retail_stores(df: DataFrame, chain: DataFrame) -> DataFrame:
     return left_join(df, chain, [(ITEM_KEY, "app_item_key")])
 
 
-def item_lookups(chain: DataFrame, legacy_ids: DataFrame) -> DataFrame:
+def hot_lookup_items(app_items: DataFrame, legacy_ids: DataFrame) -> dict[str, list]:
+    """Items that hold a notable share of the app items (``app``) or of the legacy ids (``legacy``), from one sample."""
+    none = F.lit(None).cast("bigint")
+    both = app_items.select(F.col("item_key").alias("app"), none.alias("legacy")).unionByName(
+        legacy_ids.select(none.alias("app"), F.col("id").alias("legacy"))
+    )
+    return hot_keys(both, ["app", "legacy"])
+
+
+def item_lookups(chain: DataFrame, legacy_ids: DataFrame, hot: Sequence = ()) -> DataFrame:
     """Everything keyed by the sales item, as one right side.
 
     Each row is a retail-chain match (or none) with ``legacy_matches``, the
     number of legacy ids equal to the item key. Pre-aggregating the id list
     combines duplicates map-side, and a single join on the item key then
-    serves both lookups.
+    serves both lookups. The rows of ``hot`` items, all of which are in
+    ``chain``, stay where they are and get their few counts by broadcast.
     """
     legacy = legacy_ids.groupBy(F.col("id").alias("legacy_key")).agg(
         F.count(F.lit(1)).alias("legacy_matches")
     )
-    both = chain.join(legacy, chain["app_item_key"] == legacy["legacy_key"], "full")
+    on = F.col("app_item_key") == F.col("legacy_key")
+    if not hot:
+        both = chain.join(legacy, on, "full")
+    else:
+        hot_row, hot_id = (F.coalesce(F.col(c).isin(list(hot)), F.lit(False)) for c in ("app_item_key", "legacy_key"))
+        # No more rows than there are hot items.
+        counts = F.broadcast(legacy.where(hot_id))
+        both = chain.where(~hot_row).join(legacy.where(~hot_id), on, "full")
+        both = both.unionByName(chain.where(hot_row).join(counts, on, "left"))
     return both.select(
         F.coalesce("app_item_key", "legacy_key").alias("lookup_item_key"),
         *RETAIL_COLUMNS,
@@ -192,18 +210,22 @@ def item_lookups(chain: DataFrame, legacy_ids: DataFrame) -> DataFrame:
 COPY_BLOCK = 10_000
 
 
-def expand_legacy_matches(df: DataFrame) -> DataFrame:
+def expand_legacy_matches(df: DataFrame, spread: bool = False) -> DataFrame:
     """One copy of each row per legacy match (at least one), with ``legacy_id``.
 
     Copies are generated in blocks of ``COPY_BLOCK``, so no single array
-    grows with a key's multiplicity, however many ids repeat a key.
+    grows with a key's multiplicity, however many ids repeat a key. With
+    ``spread`` the blocks are dealt over all tasks first, which costs a shuffle
+    and pays only where one item has very many copies.
     """
     copies = F.greatest(F.coalesce(F.col("legacy_matches"), F.lit(0)), F.lit(1))
     blocks = F.sequence(F.lit(0), F.ceil(copies / F.lit(COPY_BLOCK)).cast("bigint") - 1)
     in_block = F.least(F.lit(COPY_BLOCK), copies - F.col("__legacy_block") * COPY_BLOCK).cast("int")
+    blocked = df.withColumn("__legacy_block", F.explode(blocks))
+    if spread:
+        blocked = blocked.repartition(ITEM_KEY, "__legacy_block")
     return (
-        df.withColumn("__legacy_block", F.explode(blocks))
-        .withColumn("__legacy_copy", F.explode(F.array_repeat(F.lit(True), in_block)))
+        blocked.withColumn("__legacy_copy", F.explode(F.array_repeat(F.lit(True), in_block)))
         .withColumn(
             "legacy_id",
             F.when(F.col("legacy_matches") > 0, F.col(ITEM_KEY)).cast("bigint"),
@@ -258,12 +280,15 @@ def enrich(
     if hot is None:
         shuffled = [key for key in FACT_JOIN_KEYS if not small.get(key)]
         hot = {} if extract.isStreaming else hot_keys(extract, shuffled)
+    copied = False
     if lookups is None:
-        lookups = item_lookups(retail_store_chain(app_items, employees, stores), legacy_ids)
+        hot_items = hot_lookup_items(app_items, legacy_ids)
+        lookups = item_lookups(retail_store_chain(app_items, employees, stores), legacy_ids, hot_items["app"])
+        copied = bool(hot_items["legacy"])
     spread_by = row_place(extract) if hot.get(ITEM_KEY) else ITEM_KEY
     df = left_join(
         extract, lookups, [(ITEM_KEY, "lookup_item_key")], spread_by=spread_by, hot=hot.get(ITEM_KEY)
     ).drop("lookup_item_key")
     df = join_product(df, F.broadcast(product) if small["product_key"] else product, hot=hot.get("product_key"))
     df = join_effective_dated(df, F.broadcast(periods) if small["sku"] else periods, hot=hot.get("sku"))
-    return expand_legacy_matches(df)
+    return expand_legacy_matches(df, spread=copied)

@@ -220,11 +220,11 @@ def holiday_calendar_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per holiday date: listings, distinct names, unnamed listings, and whether on a weekend."""
     holidays = _inputs(spark, source_dir, ("public_holidays",)).holidays
     holidays = holidays.where(F.col("holiday_date").isNotNull())
-    name = F.col("holiday_name")
+    name = F.nullif(F.trim("holiday_name"), F.lit(""))
     per_date = holidays.groupBy("holiday_date").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.count_distinct(F.lower(F.trim(name))).alias("names"),
-        _count_where(name.isNull() | (F.trim(name) == F.lit(""))).alias("unnamed"),
+        F.count_distinct(F.lower(name)).alias("names"),
+        _count_where(name.isNull()).alias("unnamed"),
     )
     # dayofweek: Sunday = 1 ... Friday = 6, Saturday = 7.
     return per_date.withColumn("on_weekend", F.dayofweek("holiday_date").isin(6, 7))

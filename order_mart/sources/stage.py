@@ -131,13 +131,6 @@ def stage_alignment(spark: SparkSession, report: DataFrame, target: DataFrame) -
     return spark.createDataFrame(column_mismatches(report.columns, target.columns), MISMATCH_SCHEMA)
 
 
-def stage_reset(spark: SparkSession, target: StageTarget, stage: StageTarget) -> T.StructType:
-    """Create ``stage`` empty, with ``target``'s columns; returns that schema."""
-    schema = _fresh_schema(spark, target, stage)
-    stage.write(spark.createDataFrame([], schema), "errorifexists")
-    return schema
-
-
 def _fresh_schema(spark: SparkSession, target: StageTarget, stage: StageTarget) -> T.StructType:
     """The schema of ``target``, once it is certain that ``stage`` is another, new table."""
     if stage == target:
@@ -158,7 +151,7 @@ def stage_load(
     if mismatches:
         raise StageMismatchError(mismatches)
     schema = _fresh_schema(spark, target, stage)
-    stage.write(report.to(schema), "append")
+    stage.write(report.to(schema), "errorifexists")
     return stage.read(spark)
 
 

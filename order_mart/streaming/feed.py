@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from order_mart.functions.workdays import WorkCalendar
-from order_mart.operators.enrich import enrich, item_lookups, retail_store_chain
+from order_mart.operators.enrich import enrich, hot_lookup_items, item_lookups, retail_store_chain
 from order_mart.plans.report import ReportParams, project_report, run_window
 from order_mart.schemas import FACT_TABLE, input_schema
 from order_mart.session import checkpoint_root, tune_session
@@ -100,7 +100,8 @@ def prepared_feed(
         raise InputSchemaError(problems)
     chain = retail_store_chain(inputs.app_items, inputs.employees, inputs.stores)
     path = f"{state_dir}/lookups/{uuid.uuid4().hex}"
-    item_lookups(chain, inputs.legacy_ids).write.parquet(path)
+    hot = hot_lookup_items(inputs.app_items, inputs.legacy_ids)["app"]
+    item_lookups(chain, inputs.legacy_ids, hot).write.parquet(path)
     facts = fact_stream(spark, facts_folder, pattern, files_per_batch)
     return report_feed(facts, inputs, params, lookups=spark.read.parquet(path))
 

@@ -152,6 +152,24 @@ def test_legacy_multiplicity_in_blocks(spark):
     assert counts == {1: (1, 0), 2: (1, 0), 3: (1, 1), 4: (3, 3), 5: (block + 2, block + 2)}
 
 
+def test_hot_items_of_the_lookups_stay_in_place(spark, monkeypatch):
+    from order_mart.operators import joins
+
+    # Made-up rows for the test: item 7 holds most app items and most legacy ids; 9 is in neither list of the other.
+    chain = spark.createDataFrame([(7, i, i, i, "s") for i in range(200)] + [(8, 1, 1, 1, "s"), (11, 1, 1, 1, "s")], ", ".join(
+        f"{c} {'string' if c == 'store_name' else 'bigint'}" for c in E.RETAIL_COLUMNS
+    ))
+    legacy = spark.createDataFrame([(7,)] * 300 + [(8,), (9,), (9,)], "id bigint")
+    monkeypatch.setattr(joins, "HOT_SAMPLE_FRACTION", 1.0)
+    hot = E.hot_lookup_items(chain.select(F.col("app_item_key").alias("item_key")), legacy)
+    assert hot == {"app": [7], "legacy": [7]}
+    plain, split = E.item_lookups(chain, legacy), E.item_lookups(chain, legacy, hot["app"])
+    assert normalised(split.collect()) == normalised(plain.collect())
+    copies = E.expand_legacy_matches(split.withColumnRenamed("lookup_item_key", "sales_item_key"), spread=True)
+    assert copies.select("sales_item_key").distinct().count() == 4
+    assert copies.where("sales_item_key = 7").count() == 200 * 300
+
+
 def test_store_chain_without_broadcasts_gives_the_same_rows(spark, odd, monkeypatch):
     from order_mart.operators import joins
 
