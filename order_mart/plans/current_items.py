@@ -26,7 +26,8 @@ from order_mart.sources.tables import load_inputs
 MODELS = ("PL", "MDS", "FDS", "OCF")
 
 
-def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
+def all_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole fact table, once its columns are checked and the session is tuned to its size."""
     inputs = load_inputs(spark, source_dir)
     require_valid_inputs(inputs, (FACT_TABLE,))
     tune_session(spark, inputs.fact_bytes())
@@ -40,6 +41,20 @@ def latest(facts: DataFrame, keys: list[str], values: dict[str, Column]) -> Data
     return versions.groupBy(*keys).agg(newest).select(*keys, *[f"newest.{n}" for n in values])
 
 
+def model_rank() -> Column:
+    """The place of a fact row's fulfilment model in MODELS, beyond them if it has none."""
+    model = rules.fulfilment_model("seller_key", "shipping_by")
+    rank = F.lit(len(MODELS))
+    for i, name in reversed(list(enumerate(MODELS))):
+        rank = F.when(model == name, F.lit(i)).otherwise(rank)
+    return rank
+
+
+def model_name(rank: str) -> Column:
+    """The fulfilment model of a :func:`model_rank`."""
+    return F.get(F.array(*[F.lit(m) for m in MODELS]), F.col(rank))
+
+
 def backlog_history(
     spark: SparkSession, source_dir: str, first_day: dt.date = DEFAULT_START, last_day: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -48,18 +63,14 @@ def backlog_history(
     An item opens on its creation date. It closes, if its status is final, on
     the date of that status, but never before it opens.
     """
-    model = rules.fulfilment_model("seller_key", "shipping_by")
-    rank = F.lit(len(MODELS))
-    for i, name in reversed(list(enumerate(MODELS))):
-        rank = F.when(model == name, F.lit(i)).otherwise(rank)
     items = latest(
-        _facts(spark, source_dir),
+        all_facts(spark, source_dir),
         ["sales_item_key"],
         {
             "opened": F.min("item_created_at_dt"),
             "done": F.bool_and(rules.has_status("status", rules.FINAL_STATUSES)),
             "status_dt": F.max("last_status_dt"),
-            "model": F.min(rank),
+            "model": F.min(model_rank()),
         },
     )
     closed = F.when(F.col("done"), F.greatest("opened", "status_dt"))
@@ -82,7 +93,7 @@ def backlog_history(
         .where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
         .select(
             F.col("day").alias("backlog_date"),
-            F.get(F.array(*[F.lit(m) for m in MODELS]), F.col("model")).alias("shipping_by_module"),
+            model_name("model").alias("shipping_by_module"),
             "opened",
             "closed",
             "open_items",
@@ -94,7 +105,7 @@ def order_fulfilment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order: items, delivered items, delivery dates and working days until all was delivered."""
     delivered = rules.delivered_flag("status") == 1
     items = latest(
-        _facts(spark, source_dir),
+        all_facts(spark, source_dir),
         ["order_key", "sales_item_key"],
         {
             "created": F.min("item_created_at_dt"),
@@ -133,7 +144,7 @@ def seller_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     item's operating date. Missing amounts count as 0.
     """
     items = latest(
-        _facts(spark, source_dir),
+        all_facts(spark, source_dir),
         ["sales_item_key"],
         {
             "operating_dt": F.max(rules.operating_date("status", "last_del_status_dt", "last_rej_status_dt")),
@@ -168,7 +179,7 @@ def promotion_rule_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     listed = F.transform(F.split("sales_item_rules_applied", ","), lambda rule: F.trim(rule))
     named = F.array_distinct(F.filter(listed, lambda rule: rule != ""))
-    rows = _facts(spark, source_dir).select(
+    rows = all_facts(spark, source_dir).select(
         "sales_item_key", "order_key", (rules.delivered_flag("status") == 1).alias("delivered"), named.alias("named")
     )
     uses = rows.select("*", F.explode("named").alias("rule_id"), (F.size("named") > 1).alias("combined"))

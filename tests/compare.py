@@ -16,7 +16,7 @@ from order_mart.sources.tables import INPUT_TABLES
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` in DuckDB with the input tables of ``folder`` as views."""
     con = duckdb.connect()
-    for table in INPUT_TABLES:
+    for table in [*INPUT_TABLES, "events"]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
