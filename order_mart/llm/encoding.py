@@ -16,8 +16,10 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces remembered by one worker; it starts afresh beyond them.
-REMEMBERED = 1_000_000
+# Memory for the pieces that one worker remembers; it starts afresh beyond it. A piece
+# takes PIECE_BYTES beside its own text and ids.
+REMEMBERED_BYTES = 64 * 1024 * 1024
+PIECE_BYTES = 200
 _TOUCHING_SPACE = re.compile(r" \s| $")
 # Stands between the new pieces when they are encoded in one go; it is a token of its own.
 _BETWEEN = " \0"
@@ -32,6 +34,7 @@ class Encoder:
         self.end = np.array([end_id], "<u4").tobytes()
         self.between = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self.pieces: dict[str, bytes] = {}
+        self.remembered = 0
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -41,19 +44,24 @@ class Encoder:
         first, *rest = text.split(" ")
         found = list(map(self.pieces.get, rest))
         if None in found:
-            if len(self.pieces) > REMEMBERED:
-                self.pieces.clear()
-            self._learn(list({p for p, ids in zip(rest, found) if ids is None}))
-            found = [self.pieces[p] if ids is None else ids for p, ids in zip(rest, found)]
+            new = self._learn(list({p for p, ids in zip(rest, found) if ids is None}))
+            found = [new[p] if ids is None else ids for p, ids in zip(rest, found)]
         return b"".join([self._whole(first), *found, self.end])
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: list[str]) -> dict[str, bytes]:
         """Encode pieces in one text and cut its ids where the separator's last token stands."""
         ids = self._whole("".join(f" {p}{_BETWEEN}" for p in new))
         ends = np.flatnonzero(np.frombuffer(ids, "<u4") == self.between[-1]) + 1
         starts = [0, *(4 * ends[:-1]).tolist()]
         lasts = (4 * (ends - len(self.between))).tolist()
-        self.pieces.update((p, ids[a:b]) for p, a, b in zip(new, starts, lasts, strict=True))
+        learnt = {p: ids[a:b] for p, a, b in zip(new, starts, lasts, strict=True)}
+        size = len(ids) + sum(map(len, new)) + PIECE_BYTES * len(new)
+        if self.remembered + size > REMEMBERED_BYTES:
+            self.pieces, self.remembered = {}, 0
+        if size <= REMEMBERED_BYTES:
+            self.pieces.update(learnt)
+            self.remembered += size
+        return learnt
 
     def _whole(self, text: str) -> bytes:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
