@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 # Memory for the pieces that one worker remembers; it starts afresh beyond it. A piece
 # takes PIECE_BYTES beside its own text and ids.
-REMEMBERED_BYTES = 64 * 1024 * 1024
+REMEMBERED_BYTES = 128 * 1024 * 1024
 PIECE_BYTES = 200
 _TOUCHING_SPACE = re.compile(r" \s| $")
 # Stands between the new pieces when they are encoded in one go; it is a token of its own.
