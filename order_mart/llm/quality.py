@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
+from pyspark.sql.window import Window
 
 from order_mart.llm.common import append_columns, documents, rows_where
 
@@ -25,9 +26,8 @@ LEVEL = 3
 DICTIONARY_BYTES = 112 * 1024
 # Bytes of a frame that do not depend on its content.
 FRAME_BYTES = 9
-# The labelled sample: so many texts of each label, and so many characters of each text.
+# Labelled texts of each label that the model is fitted on.
 SAMPLE_TEXTS = 3000
-SAMPLE_CHARS = 16_000
 KEEP_SCORE = 0.7
 
 
@@ -95,49 +95,57 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, share: float, ridge: float = 1e-
     return w
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """Evenly long pieces of many texts, up to the dictionary's size."""
-    if not texts:
-        return b" " * 8
-    share = max(64, DICTIONARY_BYTES // len(texts))
-    pieces = [t.encode("utf-8", "replace")[len(t) // 3 :][:share] for t in texts]
-    return b"".join(pieces)[:DICTIONARY_BYTES] or b" " * 8
+def _pieces(texts: DataFrame, count: int) -> bytes:
+    """A dictionary of equally long pieces of about ``count`` texts, each from anywhere in its text."""
+    share = max(64, DICTIONARY_BYTES // max(1, count))
+    start = F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.length("text") - share + 1, F.lit(1))) + 1
+    found = texts.select("doc_id", F.substring("text", start.cast("int"), F.lit(share)).alias("piece")).collect()
+    found.sort(key=lambda r: (r.doc_id * 2654435761 % 2**32, r.doc_id, r.piece))
+    return b"".join(r.piece.encode("utf-8", "replace")[:share] for r in found)[:DICTIONARY_BYTES] or b" " * 8
+
+
+def _measured(texts: DataFrame, good: bytes, bad: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of whole texts, measured where the texts are."""
+
+    def start():
+        sizes = _sizer(good, bad)
+        return lambda texts: list(zip(*(_features(t, *sizes(t)).tolist() for t in texts))) or [[]] * 3
+
+    fields = [StructField(f"x{i}", DoubleType()) for i in range(3)]
+    rows = append_columns(texts, ["text"], start, fields).select("quality", "x0", "x1", "x2").collect()
+    found = np.array(sorted(map(tuple, rows)), float).reshape(-1, 4)
+    return found[:, 1:], found[:, 0]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
     """Fit on at most ``sample_texts`` labelled texts of each label (0 and 1).
 
     ``docs``: doc_id, text; ``labels``: doc_id, quality. Texts are chosen by a
-    hash of their id and cut to SAMPLE_CHARS characters, which bounds what the
-    driver receives. Rows without a label or a text are not used; without both
-    labels every text scores the share of label 1 (0.5 without any label).
+    hash of their id. Every other one gives a piece to its dictionary; the rest
+    calibrate the score by their whole texts, of which only three numbers each
+    leave the tasks. Rows without a label or a text are not used; without texts
+    of both labels every text scores the share of label 1 (0.5 without any label).
     """
     ranked = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     counts = {r.quality: r["count"] for r in ranked.groupBy("quality").count().collect()}
-    chosen = [
-        ranked.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
-        for q in (0, 1)
-    ]
-    ids = chosen[0].unionByName(chosen[1]).select(F.col("doc_id").alias("labelled_id"), "quality")
-    rows = (
+    by_hash = (F.xxhash64("doc_id"), F.col("doc_id"))
+    chosen = [ranked.where(F.col("quality") == q).orderBy(*by_hash).limit(sample_texts) for q in (0, 1)]
+    place = F.row_number().over(Window.partitionBy("quality").orderBy(*by_hash))
+    ids = chosen[0].unionByName(chosen[1]).select(F.col("doc_id").alias("labelled_id"), "quality", place.alias("place"))
+    texts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(ids), F.col("doc_id") == F.col("labelled_id"))
         .where(F.length("text") > 0)
-        .select("doc_id", "quality", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-        .collect()
+        .select("doc_id", "quality", "text", (F.col("place") % 2 == 1).alias("in_dictionary"))
     )
-    rows.sort(key=lambda r: (r.doc_id * 2654435761 % 2**32, r.doc_id, r.text))
-    parts = {q: [r.text for r in rows if r.quality == q] for q in (0, 1)}
+    halves = {q: (min(counts.get(q, 0), sample_texts) + 1) // 2 for q in (0, 1)}
+    bad, good = (_pieces(texts.where(F.col("in_dictionary") & (F.col("quality") == q)), halves[q]) for q in (0, 1))
+    x, y = _measured(texts.where("NOT in_dictionary"), good, bad)
     share = counts.get(1, 0) / max(1, sum(counts.values())) if counts else 0.5
-    good, bad = _dictionary(parts[1][::2]), _dictionary(parts[0][::2])
-    held = [(t, q) for q in (0, 1) for t in (parts[q][1::2] or parts[q])]
-    if not parts[0] or not parts[1]:
+    if len(set(y)) < 2:
         odds = np.log(min(max(share, 0.01), 0.99) / (1 - min(max(share, 0.01), 0.99)))
         return QualityModel(good, bad, (float(odds), 0.0, 0.0))
-    sizes = _sizer(good, bad)
-    x = np.array([_features(t, *sizes(t)) for t, _ in held])
-    w = _fit_logistic(x, np.array([q for _, q in held]), share)
-    return QualityModel(good, bad, tuple(map(float, w)))
+    return QualityModel(good, bad, tuple(map(float, _fit_logistic(x, y, share))))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
