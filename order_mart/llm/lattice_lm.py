@@ -1,12 +1,11 @@
 """Text likelihood under a unigram model over subwords, summed over all segmentations.
 
-The pieces and their first weights come from an existing vocabulary; one round
-of expectation maximisation over the distinct words of the corpus turns them
-into probabilities. A word's probability is the sum over every way to build it
-from pieces, by a forward recursion in log space over its lattice, and of one
-more way: words of the training texts are pieces of their own, with their
-counts less a discount. The discounts are what is left for spelling a word,
-so the probabilities of all words and the end add up to one at most. It is computed
+The pieces and their first weights come from an existing vocabulary; rounds of
+expectation maximisation over the words of the training texts turn them into
+probabilities. A text's probability is the sum over every way to build it from
+pieces. No piece reaches over the start of a word, so it is the product of its
+words' sums, each by a forward recursion in log space over the word's lattice,
+and of the end's probability. Pieces and end add up to one. A sum is computed
 once per distinct word of the corpus. Documents meet the words of their chunk,
 not of the corpus, so nothing that grows with the vocabulary is broadcast.
 """
@@ -30,10 +29,10 @@ from order_mart.llm.rolling import RangeHash, by_chunk, in_order
 
 WORD_START = "▁".encode()
 SMOOTHING = 0.1
-# What each distinct word's count gives up in favour of words that are spelled from pieces.
-DISCOUNT = 0.75
-# Words of one length whose lattices are computed together.
-TOGETHER = 4096
+# Rounds of expectation maximisation.
+ROUNDS = 2
+# Text of the words of one length whose lattices are computed together.
+TOGETHER_BYTES = 1 << 16
 _FILTER_BITS = 20
 
 CHUNK_WORDS = "chunk int, word string, trained long"
@@ -66,69 +65,71 @@ class Lattice:
     def __init__(self, pieces: list[bytes], weights: np.ndarray):
         self.hashes = RangeHash()
         self.longest = max(map(len, pieces))
-        keys = np.array([self._key(p) for p in pieces], np.uint64)
+        # The whole prefix sum of a piece is its key.
+        keys = np.array([self.hashes.sums(np.frombuffer(p, np.uint8))[-1] for p in pieces], np.uint64)
         self.order = np.argsort(keys)
         self.keys, self.weights = keys[self.order], weights
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[keys >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def _key(self, piece: bytes) -> int:
-        return self.hashes.windows(self.hashes.sums(np.frombuffer(piece, np.uint8)), len(piece))[0] if piece else 0
-
-    def groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
-        """(indexes, length, starts, prefix sums) of words of one length."""
+    def groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Indexes of words of one length, and the prefix sums of each as a column."""
         marked = [WORD_START + w for w in words]
         lengths = np.fromiter(map(len, marked), np.int64, len(marked))
         order = np.argsort(lengths, kind="stable")
         for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-            for k in range(0, len(same), TOGETHER):
-                own = same[k : k + TOGETHER]
-                size = int(lengths[own[0]])
-                data = np.frombuffer(b"".join(marked[i] for i in own), np.uint8)
-                yield own, size, np.arange(len(own)) * size, self.hashes.sums(data)
-
-    def edges(self, size: int, starts: np.ndarray, sums: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
-        """By (from, to): the words that have a piece there, and the piece."""
-        out = {}
-        for i in range(size):
-            for j in range(i + 1, min(size, i + self.longest) + 1):
-                keys = self.hashes.between(sums, starts + i, starts + j)
-                maybe = np.flatnonzero(self.filter[keys >> np.uint64(64 - _FILTER_BITS)])
-                if len(maybe):
-                    at = np.minimum(np.searchsorted(self.keys, keys[maybe]), len(self.keys) - 1)
-                    hit = self.keys[at] == keys[maybe]
-                    if hit.any():
-                        out[i, j] = maybe[hit], self.order[at[hit]]
+            size = int(lengths[same[0]]) if len(same) else 1
+            together = max(1, TOGETHER_BYTES // size)
+            for k in range(0, len(same), together):
+                own = same[k : k + together]
+                sums = self.hashes.sums(np.frombuffer(b"".join(marked[i] for i in own), np.uint8))
+                starts = np.arange(len(own)) * size
+                yield own, (sums[starts + np.arange(size + 1)[:, None]] - sums[starts]) * self.hashes.inverses[starts]
+
+    def edges(self, sums: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """By start: the ends of the pieces found there, the words that have them, and the pieces."""
+        out = []
+        for i in range(len(sums) - 1):
+            keys = (sums[i + 1 : i + 1 + self.longest] - sums[i]) * self.hashes.inverses[i]
+            length, rows = np.nonzero(self.filter[keys >> np.uint64(64 - _FILTER_BITS)])
+            keys = keys[length, rows]
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            hit = self.keys[at] == keys
+            out.append((length[hit] + i + 1, rows[hit], self.order[at[hit]]))
         return out
 
-    def forward(self, size: int, count: int, edges: dict) -> np.ndarray:
+    def forward(self, sums: np.ndarray, edges: list) -> np.ndarray:
         """Log probability of every prefix, summed over its segmentations."""
-        alpha = np.full((size + 1, count), -np.inf)
+        alpha = np.full(sums.shape, -np.inf)
         alpha[0] = 0
-        for (i, j), (rows, pieces) in sorted(edges.items(), key=lambda x: x[0][1]):
-            alpha[j, rows] = np.logaddexp(alpha[j, rows], alpha[i, rows] + self.weights[pieces])
+        for i, (ends, rows, pieces) in enumerate(edges):
+            alpha[ends, rows] = np.logaddexp(alpha[ends, rows], alpha[i, rows] + self.weights[pieces])
         return alpha
 
     def marginals(self, words: list[bytes]) -> np.ndarray:
         """Natural log of each word's probability."""
         out = np.zeros(len(words))
-        for own, size, starts, sums in self.groups(words):
-            out[own] = self.forward(size, len(own), self.edges(size, starts, sums))[size]
+        for own, sums in self.groups(words):
+            out[own] = self.forward(sums, self.edges(sums))[-1]
         return out
 
     def expected(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in ``counts`` occurrences of the words."""
         total = np.zeros(len(self.weights))
-        for own, size, starts, sums in self.groups(words):
-            edges = self.edges(size, starts, sums)
-            alpha = self.forward(size, len(own), edges)
-            beta = np.full((size + 1, len(own)), -np.inf)
-            beta[size] = 0
-            for (i, j), (rows, pieces) in sorted(edges.items(), key=lambda x: -x[0][0]):
-                after = beta[j, rows] + self.weights[pieces]
-                share = np.exp(alpha[i, rows] + after - alpha[size, rows]) * counts[own[rows]]
-                total += np.bincount(pieces, share, len(total))
-                beta[i, rows] = np.logaddexp(beta[i, rows], after)
+        for own, sums in self.groups(words):
+            edges = self.edges(sums)
+            alpha = self.forward(sums, edges)
+            # How many of the occurrences have a piece that ends here.
+            passing = np.zeros(sums.shape)
+            passing[-1] = counts[own]
+            shares = []
+            for i in range(len(edges) - 1, -1, -1):
+                ends, rows, pieces = edges[i]
+                share = np.exp(alpha[i, rows] + self.weights[pieces] - alpha[ends, rows]) * passing[ends, rows]
+                shares.append(share)
+                passing[i] = np.bincount(rows, share, len(own))
+            found = np.concatenate([pieces for _, _, pieces in reversed(edges)])
+            total += np.bincount(found, np.concatenate(shares), len(total))
         return total
 
 
@@ -157,34 +158,45 @@ def _chunk_words(table: pa.Table) -> pa.Table:
     )
 
 
-def _piece_counts(path: str):
+def _piece_counts(path: str, logs):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, weights = vocabulary(path)
-        lattice = Lattice(pieces, np.log(weights / weights.sum()))
+        pieces, _ = vocabulary(path)
+        lattice = Lattice(pieces, logs.value)
         total = np.zeros(len(pieces))
         for batch in batches:
-            total += lattice.expected(batch.column(0).cast(pa.binary()).to_pylist(), np.ones(batch.num_rows))
+            total += lattice.expected(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_numpy())
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], names=["piece", "expected"])
 
     return run
 
 
-def word_log(spelled: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> np.ndarray:
-    """Natural log of words' probabilities, from those of their spelling and their training counts.
+def fit_pieces(words: DataFrame, ends: int, vocabulary_file: str, rounds: int = ROUNDS) -> tuple[np.ndarray, float]:
+    """Natural logs of the probabilities of all pieces and of the end of a text.
 
-    ``total``: training tokens, ends included; ``distinct``: distinct training words.
+    ``words``: word and c, its count in the training texts; ``ends``: how many
+    texts these are. The vocabulary's own weights stand for one more token, so
+    that no piece is impossible.
     """
-    whole = np.log(np.maximum(counts - DISCOUNT, 1e-300))
-    return np.logaddexp(whole, np.log(DISCOUNT * distinct + 0.5) + spelled) - np.log(total + 1)
-
-
-def _score_words(path: str, logs, stop: float, total: int, distinct: int):
+    _, weights = vocabulary(vocabulary_file)
+    start = weights / weights.sum()
+    chances, end = start, 0.0
+    for _ in range(rounds):
+        logs = words.sparkSession.sparkContext.broadcast(np.log(chances))
+        expected = start.copy()
+        sums = words.where("c > 0").select("word", "c").mapInArrow(_piece_counts(vocabulary_file, logs), "piece long, expected double")
+        for row in sums.groupBy("piece").agg(F.sum("expected")).collect():  # one row per piece of the vocabulary
+            expected[row[0]] += row[1]
+        total = expected.sum() + ends + 0.5
+        chances, end = expected / total, float(np.log((ends + 0.5) / total))
+    return np.log(chances), end
+
+
+def _score_words(path: str, logs):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(vocabulary(path)[0], logs.value)
         for batch in batches:
-            spelled = lattice.marginals(batch.column(0).cast(pa.binary()).to_pylist()) + stop
-            marginal = word_log(spelled, batch.column(1).to_numpy(), total, distinct) / np.log(10)
+            marginal = lattice.marginals(batch.column(0).cast(pa.binary()).to_pylist()) / np.log(10)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(marginal)], names=["word", "c", "marginal"])
 
     return run
@@ -235,20 +247,11 @@ def score_texts(docs: DataFrame, learned, vocabulary_file: str) -> DataFrame:
     tokens, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     total = tokens + ends
 
-    pieces, weights = vocabulary(vocabulary_file)
-    expected = np.zeros(len(pieces))
-    sums = words.where("c > 0").mapInArrow(_piece_counts(vocabulary_file), "piece long, expected double")
-    for row in sums.groupBy("piece").agg(F.sum("expected")).collect():  # one row per piece of the vocabulary
-        expected[row[0]] = row[1]
-    # The vocabulary's own weights stand for one more token, so that no piece is impossible.
-    expected += weights / weights.sum()
-    everything = expected.sum() + distinct + 1  # a spelled word ends once
-    logs = spark.sparkContext.broadcast(np.log(expected / everything))
-    stop = float(np.log((distinct + 1) / everything))
-    scored = words.mapInArrow(_score_words(vocabulary_file, logs, stop, total, distinct), KNOWN_WORDS)
+    chances, end = fit_pieces(words, ends, vocabulary_file)
+    logs = spark.sparkContext.broadcast(chances)
+    scored = words.mapInArrow(_score_words(vocabulary_file, logs), KNOWN_WORDS)
     known = chunk_words.select("chunk", "word").join(scored, "word")
-    end_log = float(np.log10((ends + 0.5) / (total + 1)))
-    run = _score_documents(ends, end_log, total, distinct + (ends > 0))
+    run = _score_documents(ends, end / float(np.log(10)), total, distinct + (ends > 0))
     result = grouped.cogroup(known.groupBy("chunk")).applyInArrow(run, SCORES)
     return result.withColumn("train_tokens", F.lit(total).cast("long"))
 
