@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from order_mart.llm.common import chunk_count, documents, text_bytes
-from order_mart.llm.rolling import RangeHash, bucket_count, bucket_slices, by_chunk, distinct, in_order, member, repeated_within
+from order_mart.llm.rolling import PrimeHash, RangeHash, bucket_count, bucket_slices, by_chunk, distinct, in_order, member, repeated_within
 
 WINDOW = 50
 BLOCK = WINDOW // 2
@@ -29,23 +29,20 @@ OWNED = "bucket int, chunk int, keys binary, owners binary, shared binary"
 class _Words:
     """The words of a document, and the hash of every run of n of them."""
 
-    def __init__(self, hashes: RangeHash, text: bytes):
-        self.hashes, self.words = hashes, text.split()
-        if len(self.words) >= BLOCK:
-            spaced = np.frombuffer(b" ".join([b"", *self.words, b""]), np.uint8)
-            self.edges = np.flatnonzero(spaced == 32)
-            self.sums = hashes.sums(spaced[1:])
+    def __init__(self, text: bytes):
+        self.words = text.split()
 
-    def runs(self, n: int) -> np.ndarray:
+    def runs(self, n: int, hashes: RangeHash | PrimeHash) -> np.ndarray:
         if len(self.words) < n:
             return np.zeros(0, np.uint64)
-        return self.hashes.between(self.sums, self.edges[:-n], self.edges[n:])
+        spaced = np.frombuffer(b" ".join([b"", *self.words, b""]), np.uint8)
+        edges = np.flatnonzero(spaced == 32)
+        return hashes.between(hashes.sums(spaced[1:]), edges[:-n], edges[n:])
 
 
 def _read(table: pa.Table) -> tuple[list[int], list[_Words]]:
     ids, texts = in_order(table)
-    hashes = RangeHash()
-    return ids, [_Words(hashes, t) for t in texts]
+    return ids, [_Words(t) for t in texts]
 
 
 def _first_owner(keys: list[np.ndarray], ids: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,7 +72,8 @@ def _low(keys: np.ndarray) -> np.ndarray:
 def _ask_probes(buckets: int):
     def run(table: pa.Table) -> pa.Table:
         _, docs = _read(table)
-        runs = [d.runs(BLOCK) for d in docs]
+        hashes = RangeHash()
+        runs = [d.runs(BLOCK, hashes) for d in docs]
         every = np.concatenate(runs)
         probes = distinct(every)
         shared = member(probes, repeated_within(every))
@@ -113,7 +111,8 @@ def _ask_owners(buckets: int):
         if not table.num_rows:
             return _table(OWNED, [])
         ids, docs = _read(table)
-        runs = [d.runs(BLOCK) for d in docs]
+        hashes, exact = RangeHash(), PrimeHash()
+        runs = [d.runs(BLOCK, hashes) for d in docs]
         probes = distinct(np.concatenate(runs))
         flags = dict(zip(answers.column("bucket").to_pylist(), answers.column("keys").to_pylist()))
         hits = [probes[:0]]
@@ -123,7 +122,7 @@ def _ask_owners(buckets: int):
         near = []
         for doc, run in zip(docs, runs):
             before = np.r_[0, np.cumsum(member(run, hits))]
-            windows = doc.runs(WINDOW) if before[-1] else run[:0]
+            windows = doc.runs(WINDOW, exact) if before[-1] else run[:0]
             start = np.arange(len(windows))
             near.append(windows[before[start + WINDOW - BLOCK + 1] > before[start]])
         keys, owners, shared = _first_owner(near, ids)
@@ -166,9 +165,10 @@ def _remove(table: pa.Table, answers: pa.Table) -> pa.Table:
     rows = sorted(answers.select(["bucket", "keys", "owners"]).to_pylist(), key=lambda r: r["bucket"])
     keys = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
     owners = np.frombuffer(b"".join(r["owners"] for r in rows), np.int64)
+    exact = PrimeHash()
     out = []
     for doc_id, doc in zip(ids, docs):
-        windows = doc.runs(WINDOW)
+        windows = doc.runs(WINDOW, exact) if len(keys) else keys
         repeated = np.flatnonzero(member(windows, keys))
         repeated = repeated[owners[np.searchsorted(keys, windows[repeated])] < doc_id]
         words = doc.words

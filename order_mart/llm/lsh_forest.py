@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 from order_mart.llm.common import chunk_count, documents, text_bytes, written
 from order_mart.llm.links import components
-from order_mart.llm.rolling import RangeHash, distinct
+from order_mart.llm.rolling import PrimeHash, distinct
 from order_mart.llm.set_join import possible_pairs
 
 SIMILAR_PERCENT = 80
@@ -51,7 +51,7 @@ class Shingler:
     """Hashes of the distinct runs of ``size`` lower-cased words of a text."""
 
     def __init__(self, size: int):
-        self.size, self.hashes = size, RangeHash()
+        self.size, self.hashes = size, PrimeHash()
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode("utf-8", "replace").lower().split()

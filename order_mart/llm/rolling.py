@@ -18,6 +18,8 @@ from order_mart.llm.common import chunk_count
 _ALL = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_PRIME = (1 << 31) - 1
+_PRIME_BASES = (1_220_703_125, 1_644_637_051)
 # Text bytes behind the hashes that meet in one bucket.
 BUCKET_TEXT_BYTES = 32 * 1024 * 1024
 
@@ -33,7 +35,11 @@ _BYTE = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint6
 
 
 class RangeHash:
-    """64-bit hashes of any ranges of a byte string, from wrapped prefix sums of a polynomial."""
+    """64-bit hashes of any ranges of a byte string, from wrapped prefix sums of a polynomial.
+
+    Fast, for choosing candidates. Some families of long, regular texts have
+    equal hashes; what is decided by a hash alone takes :class:`PrimeHash`.
+    """
 
     def __init__(self):
         self.powers = self.inverses = np.ones(1, np.uint64)
@@ -61,6 +67,40 @@ class RangeHash:
         return _mixed((sums[length:] - sums[:n]) * self.inverses[:n])
 
 
+def _rest(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime (numpy divides by a constant much faster than it takes remainders)."""
+    return x - x // np.uint64(_PRIME) * np.uint64(_PRIME)
+
+
+def _prime_powers(base: int, count: int) -> np.ndarray:
+    out = np.ones(1, np.uint64)
+    while len(out) < count:
+        out = np.concatenate([out, _rest(out * np.uint64(pow(base, len(out), _PRIME)))])
+    return out[:count]
+
+
+class PrimeHash:
+    """As :class:`RangeHash`, from two polynomials modulo a prime, which no family of texts defeats."""
+
+    def __init__(self):
+        self.powers = self.inverses = np.ones((2, 1), np.uint64)
+
+    def sums(self, data: np.ndarray) -> np.ndarray:
+        """Two rows of prefix sums over an array of bytes."""
+        n = len(data)
+        if self.powers.shape[1] <= n:
+            size = max(n + 1, 1 << 16)
+            self.powers = np.stack([_prime_powers(b, size) for b in _PRIME_BASES])
+            self.inverses = np.stack([_prime_powers(pow(b, -1, _PRIME), size) for b in _PRIME_BASES])
+        out = np.zeros((2, n + 1), np.uint64)
+        np.cumsum(_rest((data + np.uint64(1)) * self.powers[:, :n]), axis=1, out=out[:, 1:])
+        return _rest(out)
+
+    def between(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        high, low = _rest((sums[:, ends] + np.uint64(_PRIME) - sums[:, starts]) * self.inverses[:, starts])
+        return _mixed(high << np.uint64(32) | low)
+
+
 def distinct(keys: np.ndarray) -> np.ndarray:
     """Sorted distinct keys (numpy's own ``unique`` may hash, which is slower for this many)."""
     keys = np.sort(keys)

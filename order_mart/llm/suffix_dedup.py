@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from order_mart.llm.common import chunk_count, documents, text_bytes, written
 from order_mart.llm.rolling import (
     REQUESTS,
+    PrimeHash,
     RangeHash,
     answer_repeated,
     bucket_count,
@@ -58,8 +59,8 @@ def _extreme(x: np.ndarray, pick) -> np.ndarray:
 class _Document:
     """A document's anchors and their first ranks; what else its bytes give is worked out when needed."""
 
-    def __init__(self, hashes: RangeHash, text: bytes):
-        self.hashes, self.text = hashes, text
+    def __init__(self, hashes: RangeHash, exact: PrimeHash, text: bytes):
+        self.exact, self.text = exact, text
         self.anchors, self.ranks = np.zeros(0, np.int64), np.zeros(0, np.uint64)
         if len(text) < THRESHOLD:
             return
@@ -82,13 +83,13 @@ class _Document:
         """Hashes of the THRESHOLD-byte strings at ``starts``."""
         if not len(starts):
             return np.zeros(0, np.uint64)
-        return self.hashes.between(self.hashes.sums(np.frombuffer(self.text, np.uint8)), starts, starts + THRESHOLD)
+        return self.exact.between(self.exact.sums(np.frombuffer(self.text, np.uint8)), starts, starts + THRESHOLD)
 
 
 def _documents(table: pa.Table) -> tuple[list[int], list[bytes], list[_Document]]:
     ids, texts = in_order(table)
-    hashes = RangeHash()
-    return ids, texts, [_Document(hashes, t) for t in texts]
+    hashes, exact = RangeHash(), PrimeHash()
+    return ids, texts, [_Document(hashes, exact, t) for t in texts]
 
 
 def _ask_ranks(buckets: int):
