@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from order_mart.llm.common import written
 
-# Members counted to put common ones last, and the count from which one is common. They set the speed, not the result.
-COUNTED_MEMBERS = 4_000_000
-COMMON_FROM = 4
+# Classes into which members fall by their hash, and those of one part. The occurrences of a
+# class in all sets put its members in order; how fine the classes are sets the speed, not the result.
+CLASSES = 1 << 20
+PART_CLASSES = 1 << 12
 # Sets with one member that meet in one place; more of them are dealt into blocks, and each two blocks meet.
 BLOCK_SETS = 1000
 SKETCH_BITS = 1024
@@ -27,39 +28,54 @@ SKETCH_BITS = 1024
 POSTINGS = "member long, doc_id long, size long, rest long, component_id long"
 
 
-def _common_members(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted members that are common in a sample of the sets, and their counts."""
-    total = sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0
-    share = min(1.0, 8 * COUNTED_MEMBERS / max(total, 1))
-    sample = sets.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+def _classes(members: np.ndarray) -> np.ndarray:
+    return (members % np.uint64(CLASSES)).astype(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """For each class of members how often they occur in all sets, as a rounded logarithm."""
+    kind = "part long, counts binary"
+
+    def rows(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        # Equal bytes of all counts together: most are zero and compress well in the shuffle.
+        raw = [c.view(np.uint8).reshape(-1, 8).T.tobytes() for c in counts.values()]
+        return pa.RecordBatch.from_arrays([pa.array(counts, pa.int64()), pa.array(raw, pa.binary())], names=["part", "counts"])
+
+    def values(raw: bytes) -> np.ndarray:
+        return np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CLASSES, np.int64)
+        for batch in batches:
+            counts += np.bincount(_classes(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)), minlength=CLASSES)
+        if counts.any():
+            yield rows(dict(enumerate(counts.reshape(-1, PART_CLASSES))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64))], names=["member"])
+            for part, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[part] = sums.get(part, 0) + values(raw)
+        yield rows(sums)
 
-    counted = sample.select("shingles").mapInArrow(run, "member long").groupBy("member").count()
-    found = counted.where(F.col("count") >= COMMON_FROM).toArrow()
-    members, counts = found.column("member").to_numpy().view(np.uint64), found.column("count").to_numpy()
-    order = np.argsort(members)
-    return members[order], counts[order]
+    summed = sets.select("shingles").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind)
+    common = np.zeros((CLASSES // PART_CLASSES, PART_CLASSES), np.uint8)
+    for row in summed.toLocalIterator():
+        common[row.part] = np.rint(4 * np.log2(1 + values(row.counts)))
+    return common.ravel()
 
 
 def _postings(sets: DataFrame, percent: int) -> DataFrame:
     """For each set the members of which one must be shared, with the length of its list from there on."""
-    common = sets.sparkSession.sparkContext.broadcast(_common_members(sets))
+    common = sets.sparkSession.sparkContext.broadcast(_frequencies(sets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members, counts = common.value
         for batch in batches:
             rows = [np.zeros((5, 0), np.int64)]
             for doc_id, raw, component in zip(*(c.to_pylist() for c in batch.columns)):
                 own = np.frombuffer(raw, np.uint64)
-                count = np.zeros(len(own), np.int64)
-                if len(members):
-                    at = np.minimum(np.searchsorted(members, own), len(members) - 1)
-                    count = np.where(members[at] == own, counts[at], 0)
                 rest = np.arange(len(own), 0, -1)
-                first = own[np.lexsort((own, count))][100 * rest >= percent * len(own)].view(np.int64)
+                first = own[np.lexsort((own, common.value[_classes(own)]))][100 * rest >= percent * len(own)].view(np.int64)
                 n = len(first)
                 rows.append(np.stack([first, np.full(n, doc_id), np.full(n, len(own)), rest[:n], np.full(n, component)]))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows, axis=1)], names=[c.split()[0] for c in POSTINGS.split(", ")])
