@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from order_mart.llm.common import chunk_count, documents, text_bytes, written
 from order_mart.llm.links import components
 from order_mart.llm.rolling import PrimeHash, distinct
-from order_mart.llm.set_join import possible_pairs
+from order_mart.llm.set_join import not_too_different, possible_pairs, sketches
 
 SIMILAR_PERCENT = 80
 HASHES = 64
@@ -208,10 +208,19 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(second, "b").join(first, "a").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _confirmed_among(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """:func:`confirmed` for few pairs: only the sets that they need are shuffled."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return confirmed(pairs, sets.join(needed, "doc_id", "left_semi"), percent)
+def _ends(pairs: DataFrame) -> DataFrame:
+    """Every document (doc_id) that is in a pair."""
+    first, second = (pairs.select(F.col(end).alias("doc_id")).distinct() for end in ("a", "b"))
+    return first.unionByName(second).distinct()
+
+
+def _confirmed_among(pairs: DataFrame, sets: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """:func:`confirmed` for pairs of which many are not similar.
+
+    Short sketches rule out most of these; only the sets of the others are shuffled.
+    """
+    likely = written(not_too_different(pairs, sketched, percent), "likely_pairs")
+    return confirmed(likely, sets.join(_ends(likely), "doc_id", "left_semi"), percent)
 
 
 def _across(pairs: DataFrame, known: DataFrame) -> DataFrame:
@@ -250,19 +259,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILAR_PERC
     same = written(_equal_sets(full), "equal_sets")
     single = full.join(same.where("a = b").select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
     pairs = written(candidates(single, chunk_count(text_bytes(docs), SORTED_TEXT_BYTES)), "candidates")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(_sets(docs, ends, words).dropDuplicates(["doc_id"]), "shingle_sets")
+    sets = written(_sets(docs, _ends(pairs), words).dropDuplicates(["doc_id"]), "shingle_sets")
+    sketched = written(sketches(sets), "sketches")
     # One partner of each document first; then those that this leaves in different components.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = written(confirmed(nearest, sets, percent), "confirmed")
+    links = written(_confirmed_among(nearest, sets, sketched, percent), "confirmed")
     rest = pairs.join(nearest, ["a", "b"], "left_anti")
     rest = written(_across(rest, components(links)).select("a", "b"), "unconnected")
-    links = written(links.unionByName(_confirmed_among(rest, sets, percent)), "confirmed")
+    links = written(links.unionByName(_confirmed_among(rest, sets, sketched, percent)), "confirmed")
     # In a crowd most documents never met: all that are similar and still apart.
     known = components(links).withColumnRenamed("id", "doc_id")
     placed = sets.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     hidden = written(possible_pairs(placed, percent).join(pairs, ["a", "b"], "left_anti"), "hidden_pairs")
-    groups = components(links.unionByName(_confirmed_among(hidden, sets, percent)).unionByName(same))
+    groups = components(links.unionByName(_confirmed_among(hidden, sets, sketched, percent)).unionByName(same))
     found = signs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))

@@ -99,7 +99,7 @@ def _meetings(rows: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
-def _sketches(sets: DataFrame) -> DataFrame:
+def sketches(sets: DataFrame) -> DataFrame:
     """For each set its size, and for each of SKETCH_BITS classes of members whether it holds an odd number of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +112,8 @@ def _sketches(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "shingles").mapInArrow(run, "doc_id long, size long, sketch binary")
 
 
-def _not_too_different(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` without those whose sketches prove that too many members are in one set only.
+def not_too_different(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without those whose sketches, as from :func:`sketches`, prove that too many members are in one set only.
 
     Each class in which two sketches differ holds at least one such member.
     """
@@ -125,9 +125,8 @@ def _not_too_different(pairs: DataFrame, sets: DataFrame, percent: int) -> DataF
             near = (100 + percent) * differ <= (100 - percent) * batch.column(2).to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    sketches = written(_sketches(sets), "sketches")
-    first = sketches.select(F.col("doc_id").alias("a"), F.col("size").alias("m"), F.col("sketch").alias("x"))
-    second = sketches.select(F.col("doc_id").alias("b"), F.col("size").alias("n"), F.col("sketch").alias("y"))
+    first = sketched.select(F.col("doc_id").alias("a"), F.col("size").alias("m"), F.col("sketch").alias("x"))
+    second = sketched.select(F.col("doc_id").alias("b"), F.col("size").alias("n"), F.col("sketch").alias("y"))
     both = pairs.join(first, "a").join(second, "b")
     return both.select("a", "b", (F.col("m") + F.col("n")).alias("sizes"), "x", "y").mapInArrow(run, "a long, b long")
 
@@ -169,5 +168,4 @@ def possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
                 held = held[:, ends[-1] + 1 :]
         yield made(held)
 
-    met = placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
-    return _not_too_different(met, sets, percent)
+    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
