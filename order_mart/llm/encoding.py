@@ -3,8 +3,10 @@
 Both tokenizers used here never let a token reach across a single space that
 stands between two other characters, so a text can be encoded piece by piece
 at its spaces. A worker remembers the ids of the pieces it has met; natural
-text repeats most of them. Texts where a space touches other white space are
-encoded whole.
+text repeats most of them. New pieces of plain words go straight to the
+tokenizer's model, since finding the words of a text costs the tokenizer more
+than encoding them. Texts where a space touches other white space are encoded
+whole.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,51 +24,75 @@ from tokenizers import Tokenizer
 REMEMBERED_BYTES = 128 * 1024 * 1024
 PIECE_BYTES = 200
 _TOUCHING_SPACE = re.compile(r" \s| $")
-# Stands between the new pieces when they are encoded in one go; it is a token of its own.
-_BETWEEN = " \0"
+# Words of Latin letters, each with the marks that follow it, on lines of their own. Both
+# tokenizers give every run of letters and every run of marks in these to the model by itself.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[!-/:-@\[-`{-~]+"
+_WORD = re.compile(_LETTERS)
+_PLAIN = re.compile(f"{_LETTERS}(?:{_MARKS})?(?:\n{_LETTERS}(?:{_MARKS})?)*")
+_RUNS = re.compile(f"{_LETTERS}|{_MARKS}|\n")
+# Runs within pieces whose ids are remembered beside those of the pieces.
+INNER_RUNS = 10_000
 
 
-class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, with ``end_id`` appended to each."""
+class Encoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids, with ``end_id`` appended to each.
+
+    As a dictionary it holds the ids of pieces that follow a space.
+    """
 
     def __init__(self, path: str, end_id: int):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.between = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
-        self.pieces: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.end = struct.pack("<I", end_id)
         self.remembered = 0
+        # How the model is shown each character, and a space before a word.
+        self.shown = {c: self._shown(chr(c)) for c in range(256) if _RUNS.fullmatch(chr(c))}
+        self.space = self._shown(" a").removesuffix("a")
+        self.run = functools.lru_cache(INNER_RUNS)(self._run)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return self.end
-        if _TOUCHING_SPACE.search(text) or "\0" in text:
+        if _TOUCHING_SPACE.search(text):
             return self._whole(text) + self.end
         first, *rest = text.split(" ")
-        found = list(map(self.pieces.get, rest))
-        if None in found:
-            new = self._learn(list({p for p, ids in zip(rest, found) if ids is None}))
-            found = [new[p] if ids is None else ids for p, ids in zip(rest, found)]
-        return b"".join([self._whole(first), *found, self.end])
-
-    def _learn(self, new: list[str]) -> dict[str, bytes]:
-        """Encode pieces in one text and cut its ids where the separator's last token stands."""
-        ids = self._whole("".join(f" {p}{_BETWEEN}" for p in new))
-        ends = np.flatnonzero(np.frombuffer(ids, "<u4") == self.between[-1]) + 1
-        starts = [0, *(4 * ends[:-1]).tolist()]
-        lasts = (4 * (ends - len(self.between))).tolist()
-        learnt = {p: ids[a:b] for p, a, b in zip(new, starts, lasts, strict=True)}
-        size = len(ids) + sum(map(len, new)) + PIECE_BYTES * len(new)
+        start = self.run(first) if _WORD.fullmatch(first) else self._whole(first)
+        return b"".join([start, *map(self.__getitem__, rest), self.end])
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._piece(piece)
+        size = len(ids) + len(piece) + PIECE_BYTES
         if self.remembered + size > REMEMBERED_BYTES:
-            self.pieces, self.remembered = {}, 0
+            self.clear()
+            self.remembered = 0
         if size <= REMEMBERED_BYTES:
-            self.pieces.update(learnt)
+            self[piece] = ids
             self.remembered += size
-        return learnt
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        if _WORD.fullmatch(piece):
+            return self._run(piece, self.space)
+        if not _PLAIN.fullmatch(piece):
+            return self._whole(" " + piece)
+        word, *runs = _RUNS.findall(piece)
+        return self[word] + b"".join(map(self.run, runs))
+
+    def _run(self, run: str, before: str = "") -> bytes:
+        """The model's ids of letters, marks or a line end, with what it is shown ``before`` them."""
+        shown = before + run.translate(self.shown)
+        ids = [token.id for token in self.model.tokenize(shown)] if shown else []
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _shown(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(run for run, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def _whole(self, text: str) -> bytes:
-        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found[0].ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=2)
