@@ -128,8 +128,8 @@ def pack_documents(
 
         rows: list[tuple] = []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                rows += packer.add(doc_id, np.frombuffer(encoder.encode(text), "<u4"))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
+                rows += packer.add(doc_id, np.frombuffer(ids, "<u4"))
                 if len(rows) >= POOL:
                     yield batch_of(rows)
                     rows = []

@@ -49,7 +49,8 @@ def _dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     chosen = [r.doc_id for r in hashed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()]
     sample = docs.where(F.col("doc_id").isin(chosen)).select("doc_id", F.substring("text", 1, SAMPLE_CHARS))
     encoder = worker_encoder(tokenizer, END_ID)
-    arrays = [encoder.encode(text) for _, text in sorted(map(tuple, sample.limit(2 * SAMPLE_DOCUMENTS).collect()), key=str)]
+    texts = [text for _, text in sorted(map(tuple, sample.limit(2 * SAMPLE_DOCUMENTS).collect()), key=str)]
+    arrays = list(encoder.encode_all(pa.array(texts, pa.string())))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except zstandard.ZstdError:  # too few documents to train on: their ids serve as they are
@@ -85,8 +86,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str) -> None:
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = encoder.encode(text)
+            for doc_id, data in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 ids.append(doc_id)
                 sizes.append(len(data) // 4)
                 frames.append(compressor.compress(data))
