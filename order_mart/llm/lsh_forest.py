@@ -43,8 +43,6 @@ SIGNED = "doc_id long, n_shingles long, set_hash binary, signature binary"
 MARK_BITS = 1 << 28
 SLICE_BITS = 1 << 16
 SORTED_TEXT_BYTES = 48 * 1024 * 1024
-# Tasks over which the copies of one set are spread.
-COPY_SALTS = 64
 
 
 class Shingler:
@@ -210,8 +208,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _ends(pairs: DataFrame) -> DataFrame:
     """Every document (doc_id) that is in a pair."""
-    first, second = (pairs.select(F.col(end).alias("doc_id")).distinct() for end in ("a", "b"))
-    return first.unionByName(second).distinct()
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
 
 def _confirmed_among(pairs: DataFrame, sets: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
@@ -226,23 +223,26 @@ def _confirmed_among(pairs: DataFrame, sets: DataFrame, sketched: DataFrame, per
 def _across(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs whose ends are in different components, with the components as ``a_in`` and ``b_in``."""
     ends = pairs
-    for end in ("a", "b"):
+    for end in ("b", "a"):
         own = known.select(F.col("id").alias(end), F.col("component_id").alias(f"{end}_in"))
         ends = ends.join(own, end, "left").withColumn(f"{end}_in", F.coalesce(f"{end}_in", end))
     return ends.where("a_in != b_in")
 
 
+def _stars(known: DataFrame) -> DataFrame:
+    """Links (a, b) that connect what is known to be in one component."""
+    return known.select(F.col("component_id").alias("a"), F.col("id").alias("b"))
+
+
 def _equal_sets(full: DataFrame) -> DataFrame:
-    """Each document (b) with the smallest id of an equal set (a).
+    """Each document (b) whose set others have too, with the smallest id of these (a), and the set's hash and size.
 
-    Copies are dealt over COPY_SALTS tasks, so that no task sees a whole group.
+    The groups are written first: the join then reads both sides as they are,
+    and Spark can broadcast the groups or split a large one over many tasks.
     """
     same_set = ["set_hash", "n_shingles"]
-    salted = full.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SALTS)))
-    parts = salted.groupBy(*same_set, "salt").agg(F.min("doc_id").alias("least"))
-    first = parts.groupBy(*same_set).agg(F.min("least").alias("a"))
-    told = parts.drop("least").join(first, same_set)
-    return salted.join(told, [*same_set, "salt"]).select("a", F.col("doc_id").alias("b"))
+    groups = full.groupBy(*same_set).agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
+    return full.join(written(groups.drop("last"), "set_groups"), same_set).select("a", F.col("doc_id").alias("b"), *same_set)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -257,21 +257,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILAR_PERC
     full = signs.where("signature IS NOT NULL")
     # Equal sets are one candidate, the smallest id, to which the others are linked at once.
     same = written(_equal_sets(full), "equal_sets")
-    single = full.join(same.where("a = b").select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    copies = same.where("a != b").select(F.col("b").alias("doc_id"), "set_hash", "n_shingles")
+    single = full.join(copies, ["doc_id", "set_hash", "n_shingles"], "left_anti")
     pairs = written(candidates(single, chunk_count(text_bytes(docs), SORTED_TEXT_BYTES)), "candidates")
-    sets = written(_sets(docs, _ends(pairs), words).dropDuplicates(["doc_id"]), "shingle_sets")
+    sets = written(_sets(docs, written(_ends(pairs), "met"), words).dropDuplicates(["doc_id"]), "shingle_sets")
     sketched = written(sketches(sets), "sketches")
     # One partner of each document first; then those that this leaves in different components.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = written(_confirmed_among(nearest, sets, sketched, percent), "confirmed")
-    rest = pairs.join(nearest, ["a", "b"], "left_anti")
-    rest = written(_across(rest, components(links)).select("a", "b"), "unconnected")
-    links = written(links.unionByName(_confirmed_among(rest, sets, sketched, percent)), "confirmed")
+    known = components(_confirmed_among(nearest, sets, sketched, percent))
+    rest = pairs.join(nearest.withColumnRenamed("a", "nearest"), "b").where("a != nearest").select("a", "b")
+    rest = written(_across(rest, known).select("a", "b"), "unconnected")
+    known = components(_stars(known).unionByName(_confirmed_among(rest, sets, sketched, percent)))
     # In a crowd most documents never met: all that are similar and still apart.
-    known = components(links).withColumnRenamed("id", "doc_id")
-    placed = sets.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    placed = sets.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     hidden = written(possible_pairs(placed, percent).join(pairs, ["a", "b"], "left_anti"), "hidden_pairs")
-    groups = components(links.unionByName(_confirmed_among(hidden, sets, sketched, percent)).unionByName(same))
+    links = _stars(known).unionByName(_confirmed_among(hidden, sets, sketched, percent))
+    groups = components(links.unionByName(same.select("a", "b")))
     found = signs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))

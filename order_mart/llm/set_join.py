@@ -127,7 +127,7 @@ def not_too_different(pairs: DataFrame, sketched: DataFrame, percent: int) -> Da
 
     first = sketched.select(F.col("doc_id").alias("a"), F.col("size").alias("m"), F.col("sketch").alias("x"))
     second = sketched.select(F.col("doc_id").alias("b"), F.col("size").alias("n"), F.col("sketch").alias("y"))
-    both = pairs.join(first, "a").join(second, "b")
+    both = pairs.join(second, "b").join(first, "a")
     return both.select("a", "b", (F.col("m") + F.col("n")).alias("sizes"), "x", "y").mapInArrow(run, "a long, b long")
 
 
